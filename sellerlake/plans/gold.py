@@ -135,7 +135,8 @@ def order_line_facts(
         _money((price - cost) * qty).alias("margem_item"),
         "preco_desconto_linha", "cupom_vendedor", "cupom_shopee", "gmv_item", "receita_bruta",
         _money(gmv * factor).alias("receita_liquida"),
-        F.round(F.lit(1) - F.try_divide(F.col("receita_bruta"), F.nullif(gmv, F.lit(0))), 4)
+        F.when(F.col("escrow_amount") == 0, F.lit(1))
+        .otherwise(F.round(F.lit(1) - F.try_divide(F.col("receita_bruta"), F.nullif(gmv, F.lit(0))), 4))
         .cast(RATE)
         .alias("comissao_shopee"),
         "commission_fee", "net_commission_fee", "frete_custo_real", "frete_pago_comprador",

@@ -24,7 +24,10 @@ def _ratio(num: Column, den: Column, places: int = 4) -> Column:
     return F.round(F.try_divide(num.cast("decimal(28,9)"), F.nullif(den, F.lit(0)).cast("decimal(28,9)")), places).cast(RATE)
 
 
-def _cutoff(value: dt.date | dt.datetime | str) -> Column:
+def _cutoff(value: dt.date | dt.datetime | str | None) -> Column:
+    """A UTC instant; a date means its first instant, None means now."""
+    if value is None:
+        return F.current_timestamp()
     if isinstance(value, dt.datetime):
         return ts_literal(value)
     if isinstance(value, dt.date):
@@ -34,7 +37,7 @@ def _cutoff(value: dt.date | dt.datetime | str) -> Column:
 
 # ---------------------------------------------------------------- order lines
 
-def sales_summary(lines: DataFrame, paid_until, zone: str = BUSINESS_ZONE) -> DataFrame:
+def sales_summary(lines: DataFrame, paid_until=None, zone: str = BUSINESS_ZONE) -> DataFrame:
     """Distinct orders and GMV of lines paid up to a cutoff, by business month.
 
     A date cutoff means its first instant in UTC. Lines with missing GMV are
@@ -73,7 +76,7 @@ def paid_orders(lines: DataFrame, strict: bool = False) -> DataFrame:
     return lines.filter(cond).select("order_sn", "item_id", "model_id", "order_status", "pay_time", "gmv_item")
 
 
-def stuck_orders(lines: DataFrame, as_of, stuck_days: int = 30) -> DataFrame:
+def stuck_orders(lines: DataFrame, as_of=None, stuck_days: int = 30) -> DataFrame:
     """Lines neither completed nor cancelled, with whole hours since their load, longest first."""
     at = _cutoff(as_of)
     open_lines = lines.filter(
@@ -122,10 +125,16 @@ def approx_buyers_by_month(orders_df: DataFrame, zone: str = BUSINESS_ZONE, rsd:
 # ------------------------------------------------------------------ ads
 
 def _between(c: str, start, end) -> Column:
-    return F.col(c).between(date_literal(start), date_literal(end))
+    """``start <= c <= end``; an open end (None) is unbounded."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(c) >= date_literal(start))
+    if end is not None:
+        cond = cond & (F.col(c) <= date_literal(end))
+    return cond
 
 
-def ad_period_ratios(ads: DataFrame, start, end) -> DataFrame:
+def ad_period_ratios(ads: DataFrame, start=None, end=None) -> DataFrame:
     """Per campaign: period sums and ROI, CIR, CTR, CPC and spend per direct order from them."""
     agg = ads.filter(_between("data", start, end)).groupBy("campaign_id").agg(
         F.sum("gasto").cast(MONEY).alias("gasto"),
@@ -144,7 +153,7 @@ def ad_period_ratios(ads: DataFrame, start, end) -> DataFrame:
     )
 
 
-def spend_by_campaign(campaign_daily: DataFrame, start, end) -> DataFrame:
+def spend_by_campaign(campaign_daily: DataFrame, start=None, end=None) -> DataFrame:
     """Spend and active days per campaign in a period, with its latest name and type."""
     latest = F.max_by(F.struct("nome_anuncio", "tipo_anuncio"), F.col("data"))
     agg = campaign_daily.filter(_between("data", start, end)).groupBy("campaign_id").agg(
@@ -159,7 +168,7 @@ def spend_by_campaign(campaign_daily: DataFrame, start, end) -> DataFrame:
     ).orderBy(F.col("gasto").desc(), F.col("campaign_id").asc())
 
 
-def reconcile_totals(shop: DataFrame, campaigns: DataFrame, start, end, tolerance: Decimal = Decimal("1.00")) -> DataFrame:
+def reconcile_totals(shop: DataFrame, campaigns: DataFrame, start=None, end=None, tolerance: Decimal = Decimal("1.00")) -> DataFrame:
     """Compare a period's shop-level spend with the campaign sum: match, campaigns lower or higher."""
     s = shop.filter(_between("data", start, end)).agg(F.coalesce(F.sum("gasto"), F.lit(0)).alias("shop"))
     c = campaigns.filter(_between("data", start, end)).agg(F.coalesce(F.sum("gasto"), F.lit(0)).alias("campaigns"))
@@ -188,11 +197,17 @@ def control_totals(shop: DataFrame, controls: DataFrame, threshold: Decimal = De
     return agg.select("label", "expected", "actual", gap.alias("gap"), (F.abs(gap) < F.lit(threshold)).alias("matches"))
 
 
-def day_coverage(shop: DataFrame, start, end) -> DataFrame:
-    """Expected, present, zero-spend and missing days of the shop series in a period."""
-    spark = shop.sparkSession
-    s, e = date_literal(start), date_literal(end)
-    calendar = spark.range(1).select(F.explode(F.sequence(s, e)).alias("day"))
+def day_coverage(shop: DataFrame, start=None, end=None) -> DataFrame:
+    """Expected, present, zero-spend and missing days of the shop series in a period.
+
+    An open end of the period is the first or last day of the series. The
+    calendar has one row per day of the period, so it grows with the period,
+    never with the data.
+    """
+    bounds = shop.agg(F.min("data").alias("__s"), F.max("data").alias("__e"))
+    s = date_literal(start) if start is not None else F.col("__s")
+    e = date_literal(end) if end is not None else F.col("__e")
+    calendar = bounds.select(F.explode(F.sequence(s, e)).alias("day"))
     present = shop.filter(_between("data", start, end)).groupBy("data").agg(
         F.count_if(F.col("gasto") == 0).alias("zero_rows")
     )
@@ -428,7 +443,7 @@ def labelled_totals(sources: dict[str, DataFrame], value: str = "total") -> Data
 
 # ------------------------------------------------------------- profit and loss
 
-def monthly_pnl(lines: DataFrame, shop: DataFrame, expenses: DataFrame, as_of, zone: str = BUSINESS_ZONE) -> DataFrame:
+def monthly_pnl(lines: DataFrame, shop: DataFrame, expenses: DataFrame, as_of=None, zone: str = BUSINESS_ZONE) -> DataFrame:
     """Monthly result: contribution margin of paid orders less shop ad spend and operating expenses.
 
     margin = allocated payout - tax (GMV - after-tax GMV) - cost of goods; 0 in
@@ -448,7 +463,10 @@ def monthly_pnl(lines: DataFrame, shop: DataFrame, expenses: DataFrame, as_of, z
     )
     ads = shop.groupBy(month_of(F.col("data")).alias("month")).agg(F.sum("gasto").alias("ad_spend"))
     exp = expenses.groupBy(month_of(F.col("competencia")).alias("month")).agg(F.sum("valor").alias("expenses"))
-    end_month = month_of(date_literal(as_of if not isinstance(as_of, dt.datetime) else as_of.date()))
+    if as_of is None:
+        end_month = local_month(F.current_timestamp(), zone)
+    else:
+        end_month = month_of(date_literal(as_of if not isinstance(as_of, dt.datetime) else as_of.date()))
     months_seen = sales.select("month").unionByName(ads.select("month")).unionByName(exp.select("month"))
     bounds = months_seen.agg(F.min("month").alias("first"))
     calendar = bounds.select(
