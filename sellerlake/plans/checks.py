@@ -41,7 +41,7 @@ def _instant(value) -> Column:
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return F.lit(value).cast("timestamp_ntz").cast("timestamp")
+        return F.to_timestamp(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")))
     if isinstance(value, dt.date):
         return F.to_timestamp(F.lit(value.isoformat()))
     return F.to_timestamp(F.lit(value))
