@@ -278,8 +278,8 @@ def campaign_labels(ads: DataFrame) -> DataFrame:
 
 def json_field_profile(bronze: DataFrame, col: str = "raw_data") -> DataFrame:
     """Name, JSON type, count and smallest sample of each top-level payload field."""
-    fields = bronze.select(F.variant_explode(F.parse_json(col))).select(
-        F.col("key").alias("field"), F.col("value")
+    fields = bronze.select(
+        F.explode(F.try_variant_get(F.parse_json(col), "$", "map<string,variant>")).alias("field", "value")
     )
     kind = F.schema_of_variant(F.col("value"))
     json_type = (
@@ -292,8 +292,17 @@ def json_field_profile(bronze: DataFrame, col: str = "raw_data") -> DataFrame:
         .when(kind.startswith("ARRAY"), "array")
         .otherwise(F.lower(kind))
     )
-    typed = fields.select("field", json_type.alias("json_type"), F.when(~F.is_variant_null(F.col("value")), F.to_json(F.col("value"))).alias("text"))
-    return typed.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("rows"), F.min("text").alias("sample"))
+    typed = fields.select(
+        "field",
+        json_type.alias("json_type"),
+        F.when(~F.is_variant_null(F.col("value")), F.to_json(F.col("value"))).alias("text"),
+        F.try_variant_get(F.col("value"), "$", "decimal(38,9)").alias("number"),
+    )
+    # Numbers are compared by value, everything else by its JSON text.
+    sample = F.when(
+        F.col("json_type").startswith("number"), F.min_by("text", "number")
+    ).otherwise(F.min("text"))
+    return typed.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("rows"), sample.alias("sample"))
 
 
 def load_audit(bronze: DataFrame) -> DataFrame:
