@@ -568,3 +568,32 @@ def field_lookup(dictionary: DataFrame, table_name: str, fields: Sequence[str],
     return dictionary.filter((F.col("tabela") == table_name) & F.col("campo").isin(list(fields))).select(
         "tabela", "campo", "grupo", F.substring(F.col("descricao"), 1, preview).alias("preview")
     )
+
+
+def rebuild_comparison(current: DataFrame, candidate: DataFrame, keys: Sequence[str], new_column: str) -> DataFrame:
+    """Compare two builds of one table in a single pass over both.
+
+    One row: the rows of each build, the candidate's NULLs in ``new_column``
+    (as ``null_<new_column>``),
+    and candidate rows whose key (NULL parts equal) has no row in the current
+    build. Both builds are stacked and grouped by the key, so no join is
+    planned and a hot key is pre-aggregated on the map side.
+    """
+    side = "__candidate"
+    stacked = current.select(*keys, F.lit(None).cast("boolean").alias("__null_new"), F.lit(False).alias(side)).unionByName(
+        candidate.select(*keys, F.col(new_column).isNull().alias("__null_new"), F.lit(True).alias(side))
+    )
+    per_key = stacked.groupBy(*keys).agg(
+        F.count_if(~F.col(side)).alias("__current"),
+        F.count_if(F.col(side)).alias("__candidate_rows"),
+        F.count_if(F.col(side) & F.col("__null_new")).alias("__nulls"),
+    )
+    return per_key.agg(
+        F.sum("__current").cast("bigint").alias("current_rows"),
+        F.sum("__candidate_rows").cast("bigint").alias("candidate_rows"),
+        F.sum("__nulls").cast("bigint").alias(f"null_{new_column}"),
+        F.sum(F.when(F.col("__current") == 0, F.col("__candidate_rows")).otherwise(0)).cast("bigint").alias("unmatched"),
+    ).select(
+        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in
+          ["current_rows", "candidate_rows", f"null_{new_column}", "unmatched"]]
+    )

@@ -34,3 +34,32 @@ def shared_folder(spark: SparkSession) -> str | None:
     except Exception:
         current = None
     return current or None
+
+
+def work_folder(spark: SparkSession) -> str:
+    """A folder for files a job writes: the shared folder, or a fresh one in local mode.
+
+    On a cluster the folder must be shared (``spark.checkpoint.dir``), since
+    every executor writes below it; without one the job stops rather than
+    writing to one machine's disk. A local session without the setting gets a
+    new temporary folder, recorded as its checkpoint folder for later jobs.
+    """
+    shared = shared_folder(spark)
+    if shared:
+        return shared.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="sellerlake-")
+    spark.conf.set("spark.checkpoint.dir", folder)
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new, empty folder ``<work folder>/<name>/<unique id>`` for one run of a job."""
+    import uuid
+
+    return f"{work_folder(spark)}/{name}/{uuid.uuid4().hex}"

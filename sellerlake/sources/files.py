@@ -230,3 +230,31 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
     """A relational table over JDBC."""
     return spark.read.jdbc(url, table, properties=properties or {})
+
+
+@dataclass
+class LandingLoad:
+    """What one landing load did: rows appended, the log's total, and the rejected records."""
+
+    loaded: int
+    total: int
+    rejected: DataFrame
+
+
+def load_landing(
+    spark: SparkSession,
+    landing_folder: str,
+    bronze_path: str,
+    key_fields: Sequence[str],
+    key_name: str,
+    loaded_at: dt.datetime,
+    zero_is_missing: bool = True,
+) -> LandingLoad:
+    """Read a landing folder, reject incomplete keys and append the rest to a bronze log.
+
+    Empty input writes nothing. The rejected records are returned lazily for
+    the caller to report or keep.
+    """
+    batch = to_bronze(read_landing(spark, landing_folder), key_fields, loaded_at, key_name, zero_is_missing)
+    result = write_bronze(batch.accepted, bronze_path)
+    return LandingLoad(result.loaded, result.total, batch.rejected)
