@@ -10,11 +10,12 @@ newest version must disappear.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerlake.functions.json import field_columns, json_array, json_text, json_value, parsed
 from sellerlake.operators.dedup import latest_per_key
+from sellerlake.operators.ordinal import DEFAULT_HEAVY_ROWS, ordinal_within
 from sellerlake.types import MONEY
 
 # Order header fields: output column, JSON path, kind.
@@ -179,21 +180,21 @@ def order_items_from_latest(latest: DataFrame, header: list[str] = ()) -> DataFr
     )
 
 
-def customer_orders(orders_df: DataFrame) -> DataFrame:
+def customer_orders(orders_df: DataFrame, heavy_rows: int = DEFAULT_HEAVY_ROWS) -> DataFrame:
     """Number each buyer's orders by creation time; the first is 'Novo', later ones 'Recorrente'.
 
     Orders without a buyer are left out; cancelled orders count. Equal creation
-    times are ordered by order number, and unknown times come last.
+    times are ordered by order number, and unknown times come last. A buyer
+    with more than ``heavy_rows`` orders is numbered in parallel slices.
     """
-    w = Window.partitionBy("buyer_username").orderBy(
-        F.col("create_time").asc_nulls_last(), F.col("order_sn").asc()
+    buyers = orders_df.filter(F.col("buyer_username").isNotNull()).select("order_sn", "buyer_username", "create_time")
+    numbered = ordinal_within(
+        buyers, ["buyer_username"], [F.col("create_time").asc_nulls_last(), F.col("order_sn").asc()],
+        "order_sequence_number", heavy_rows=heavy_rows,
     )
-    numbered = orders_df.filter(F.col("buyer_username").isNotNull()).select(
-        "order_sn", "buyer_username", F.row_number().over(w).alias("order_sequence_number")
-    )
-    return numbered.withColumn(
-        "customer_type",
-        F.when(F.col("order_sequence_number") == 1, F.lit("Novo")).otherwise(F.lit("Recorrente")),
+    return numbered.select(
+        "order_sn", "buyer_username", "order_sequence_number",
+        F.when(F.col("order_sequence_number") == 1, F.lit("Novo")).otherwise(F.lit("Recorrente")).alias("customer_type"),
     )
 
 
