@@ -173,25 +173,35 @@ def read_landing_lines(spark: SparkSession, folder: str, date_column: str = "ext
     return df.select(F.col("value").alias("raw_data"), F.col(date_column).cast("date").alias(date_column))
 
 
+# What the reader returns for a quoted empty field, so it can be told from an empty (NULL) one.
+_QUOTED_EMPTY = "\u0000"
+
+
 def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A CSV with a header under a declared schema.
 
     Quoted fields may hold commas and doubled quotes; an empty unquoted field
-    is NULL while a quoted one keeps its text exactly, spaces included. A line
-    that does not fit the schema fails the read.
+    is NULL while a quoted one keeps its text exactly, spaces included (so
+    ``""`` is the empty text). A line that does not fit the schema fails the
+    read.
     """
-    return (
+    df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _QUOTED_EMPTY)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return df.select(*[
+        F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.typeName() == "string" else F.col(f.name)
+        for f in df.schema.fields
+    ])
 
 
 def write_seed(df: DataFrame, path: str) -> None:

@@ -27,7 +27,8 @@ def _norm(value, column: str):
     if value is None:
         return None
     if column in JSON_COLUMNS and isinstance(value, str):
-        return json.dumps(json.loads(value, parse_float=Decimal), sort_keys=True, default=str)
+        parsed = json.loads(value, parse_float=Decimal, parse_int=Decimal)
+        return json.dumps(parsed, sort_keys=True, default=lambda d: str(d.normalize()))
     if isinstance(value, Decimal):
         return value.normalize() if value != 0 else Decimal(0)
     if isinstance(value, float):
