@@ -57,3 +57,18 @@ def refresh_window(
     low, high = window_bounds(as_of, days, start, end)
     created = json_value(parsed("raw_data"), "$.create_time", "epoch")
     return order_bronze.filter((created >= ts_literal(low)) & (created < ts_literal(high)))
+
+
+def slice_date_ranges(ranges: DataFrame, max_days: int, start: str = "start", end: str = "end") -> DataFrame:
+    """Cut each inclusive date range into consecutive slices of at most ``max_days`` days.
+
+    The extraction asks the marketplace for at most 15 days of orders or 30
+    days of ads per call. Returns the input columns plus ``slice_start`` and
+    ``slice_end`` (inclusive); a reversed range gives no slice.
+    """
+    if max_days < 1:
+        raise ValueError("a slice needs at least one day")
+    valid = ranges.filter(F.col(start) <= F.col(end))
+    starts = F.sequence(F.col(start), F.col(end), F.make_interval(days=F.lit(max_days)))
+    out = valid.select("*", F.explode(starts).alias("slice_start"))
+    return out.withColumn("slice_end", F.least(F.date_add("slice_start", max_days - 1), F.col(end)))

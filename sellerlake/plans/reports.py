@@ -597,3 +597,19 @@ def rebuild_comparison(current: DataFrame, candidate: DataFrame, keys: Sequence[
         *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in
           ["current_rows", "candidate_rows", f"null_{new_column}", "unmatched"]]
     )
+
+
+def run_log_summary(log: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Per automated agent over the ``days`` before ``as_of``: runs, runs with a finding, tickets, minutes.
+
+    ``log`` has ``agent, started_at, had_finding, tickets_opened, minutes``.
+    Minutes are summed to one decimal; the busiest agent comes first.
+    """
+    at = _cutoff(as_of)
+    recent = log.filter((F.col("started_at") > at - F.make_interval(days=F.lit(days))) & (F.col("started_at") <= at))
+    return recent.groupBy("agent").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("had_finding")).alias("runs_with_finding"),
+        F.coalesce(F.sum("tickets_opened"), F.lit(0)).cast("bigint").alias("tickets_opened"),
+        F.round(F.sum("minutes"), 1).cast("decimal(18,1)").alias("minutes"),
+    ).orderBy(F.col("runs").desc(), F.col("agent"))
