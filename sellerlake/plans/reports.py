@@ -474,8 +474,10 @@ def monthly_pnl(lines: DataFrame, shop: DataFrame, expenses: DataFrame, as_of=No
     exp = expenses.groupBy(month_of(F.col("competencia")).alias("month")).agg(F.sum("valor").alias("expenses"))
     if as_of is None:
         end_month = local_month(F.current_timestamp(), zone)
+    elif isinstance(as_of, dt.datetime):
+        end_month = local_month(ts_literal(as_of), zone)
     else:
-        end_month = month_of(date_literal(as_of if not isinstance(as_of, dt.datetime) else as_of.date()))
+        end_month = month_of(date_literal(as_of))
     months_seen = sales.select("month").unionByName(ads.select("month")).unionByName(exp.select("month"))
     bounds = months_seen.agg(F.min("month").alias("first"))
     calendar = bounds.select(
