@@ -317,20 +317,31 @@ def undocumented_columns(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.undocumented_columns(monitor.newest_columns(history), _t(spark, folder, "field_dictionary"))
 
 
-def check_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data test of the daily run with its violation count and status."""
-    lines = T.order_line_facts_unsorted(spark, folder)
+def check_report(spark: SparkSession, folder: str, report_tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Every data test of the daily run with its violation count and status.
+
+    ``report_tables`` (keyed ``order_line_facts``, ``ad_facts``,
+    ``keyword_trends``, ``operating_expenses``) lets the checks read report
+    tables already written instead of rebuilding them.
+    """
+    t = report_tables or {
+        "order_line_facts": T.order_line_facts_unsorted(spark, folder),
+        "ad_facts": T.ad_facts(spark, folder),
+        "keyword_trends": T.keyword_trends(spark, folder),
+        "operating_expenses": T.operating_expenses(spark, folder),
+    }
+    lines = t["order_line_facts"]
     return checks.check_report(
         errors={
             "unique_checks": unique_checks(spark, folder),
-            "grain_checks": grain_checks(spark, folder),
+            "grain_checks": checks.grain_checks(t),
             "single_item_check": single_item_check(spark, folder),
             "daily_spend_reconciliation": daily_spend_reconciliation(spark, folder),
             "keyword_freshness": keyword_freshness(spark, folder),
             "undocumented_columns": undocumented_columns(spark, folder),
             "media_double_count": media_double_count(spark, folder),
         },
-        warnings={"accepted_value_checks": accepted_value_checks(spark, folder)},
+        warnings={"accepted_value_checks": checks.accepted_value_checks(lines, t["operating_expenses"], t["ad_facts"])},
         graded={"gmv_missing": (checks.gmv_missing(lines, as_of=order_as_of(spark, folder)), 0, 3)},
         count_column={"accepted_value_checks": "rows"},
     )

@@ -31,6 +31,15 @@ REPORT_TABLES = {
 }
 
 
+# The report tables in the roles the checks know them by.
+REPORT_ROLES = {
+    "order_line_facts": "master_orders",
+    "ad_facts": "master_ads",
+    "keyword_trends": "master_keywords",
+    "operating_expenses": "despesa_operacional",
+}
+
+
 def refresh_window(spark: SparkSession, folder: str) -> DataFrame:
     """Order versions created in the 30 whole business days before the newest load's day."""
     bronze = _t(spark, folder, "order_detail_raw")
@@ -46,13 +55,10 @@ def expense_export(spark: SparkSession, folder: str) -> DataFrame:
     return expenses.export_expenses(sheet, path)
 
 
-def write_report_tables(spark: SparkSession, folder: str, namespace: str = REPORT_NAMESPACE) -> list[str]:
-    """Replace the four report tables of ``namespace`` with a fresh build; returns their names."""
+def write_report_tables(spark: SparkSession, folder: str, namespace: str = REPORT_NAMESPACE) -> dict[str, str]:
+    """Replace the four report tables of ``namespace`` with a fresh build; returns their catalog names."""
     catalog.ensure_namespace(spark, namespace, location=run_folder(spark, f"warehouse/{namespace}"))
-    written = []
-    for name, build in REPORT_TABLES.items():
-        written.append(catalog.materialize(build(spark, folder), namespace, name))
-    return written
+    return {name: catalog.materialize(build(spark, folder), namespace, name) for name, build in REPORT_TABLES.items()}
 
 
 def table_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +70,9 @@ def table_stats(spark: SparkSession, folder: str) -> DataFrame:
 def daily_gold_build(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run: publish the silver views, write the report tables, run every check.
 
-    Returns the check report (one row per check with its status) over the
-    same bronze inputs, with the number of column comments stored.
+    Returns the check report (one row per check with its status), with the
+    number of column comments stored. Checks on the report tables read the
+    tables as written, so the build is not computed twice.
     """
     for name in (
         "orders_silver", "order_items_silver", "customer_orders", "settlements_silver",
@@ -73,7 +80,8 @@ def daily_gold_build(spark: SparkSession, folder: str) -> DataFrame:
         "campaign_settings_silver", "keywords_silver",
     ):
         catalog.publish_view(getattr(T, name)(spark, folder), name)
-    write_report_tables(spark, folder)
+    written = write_report_tables(spark, folder)
     docs = catalog.persist_docs(spark, REPORT_NAMESPACE, _t(spark, folder, "field_dictionary"))
-    report = R.check_report(spark, folder)
+    by_role = {role: spark.table(written[name]) for role, name in REPORT_ROLES.items()}
+    report = R.check_report(spark, folder, report_tables=by_role)
     return report.withColumn("documented_columns", F.lit(docs).cast("bigint"))
