@@ -251,21 +251,32 @@ def settlement_items(escrow_bronze: DataFrame) -> DataFrame:
     return exploded.select("order_sn", "pos", *settlement_item_columns(F.col("item")))
 
 
+def latest_by_payload_key(bronze: DataFrame, key_fields: list[tuple[str, str, str]]) -> DataFrame:
+    """Newest bronze row per key read from the payload itself (the stored key column is ignored).
+
+    The key column of a bronze log is derived from the payload when it is
+    loaded and can disagree with it in a bad load; deduplicating on the
+    payload's own fields keeps the views' grain exact either way.
+    """
+    keyed = bronze.select(*field_columns(parsed("raw_data"), key_fields), "raw_data", *VERSION)
+    return latest_per_key(keyed, [k[0] for k in key_fields])
+
+
 def shop_ads_daily(bronze: DataFrame) -> DataFrame:
     """Newest shop-level ad reading per day, with fifteen typed metrics."""
-    latest = latest_per_key(bronze, ["chave_natural"])
+    latest = latest_by_payload_key(bronze, SHOP_ADS_FIELDS[:1])
     return latest.select(*field_columns(parsed("raw_data"), SHOP_ADS_FIELDS), *VERSION)
 
 
 def campaign_ads_daily(bronze: DataFrame) -> DataFrame:
     """Newest reading per campaign and day, with three attributes and seventeen metrics."""
-    latest = latest_per_key(bronze, ["chave_natural"])
+    latest = latest_by_payload_key(bronze, CAMPAIGN_ADS_FIELDS[:2])
     return latest.select(*field_columns(parsed("raw_data"), CAMPAIGN_ADS_FIELDS), *VERSION)
 
 
 def campaign_settings(bronze: DataFrame) -> DataFrame:
     """Newest settings per campaign, with the first advertised item, item count and start time."""
-    latest = latest_per_key(bronze, ["chave_natural"])
+    latest = latest_by_payload_key(bronze, CAMPAIGN_SETTING_FIELDS[:1])
     v = parsed("raw_data")
     items = json_array(v, "$.common_info.item_id_list")
     return latest.select(

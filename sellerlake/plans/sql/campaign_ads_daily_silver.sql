@@ -1,7 +1,8 @@
 -- Latest reading per campaign and day, with its attributes and typed metrics.
+-- The key is read from the payload itself; the stored key column is not trusted.
 WITH ranked AS (
     SELECT *, row_number() OVER (
-        PARTITION BY chave_natural
+        PARTITION BY CAST(json_extract_string(raw_data, '$.campaign_id') AS BIGINT), CAST(json_extract_string(raw_data, '$.date_iso') AS DATE)
         ORDER BY loaded_at DESC NULLS LAST, extraction_date DESC NULLS LAST, raw_data DESC) AS rn
     FROM ads_campaign_daily_raw
 )

@@ -1,7 +1,8 @@
 -- Latest settings per campaign: first advertised item, item count, budget, ROAS target and start time.
+-- The key is read from the payload itself; the stored key column is not trusted.
 WITH ranked AS (
     SELECT *, row_number() OVER (
-        PARTITION BY chave_natural
+        PARTITION BY CAST(json_extract_string(raw_data, '$.campaign_id') AS BIGINT)
         ORDER BY loaded_at DESC NULLS LAST, extraction_date DESC NULLS LAST, raw_data DESC) AS rn
     FROM ads_campaign_setting_raw
 )

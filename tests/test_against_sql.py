@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from sellerlake.jobs import reports, runs, tables
@@ -20,10 +22,29 @@ def con(medium):
     return duck(medium)
 
 
+@pytest.fixture(scope="module")
+def odd(data_root):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd data set")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, medium, con, name):
     assert_same(JOBS[name](spark, medium), con, sql.statement(name))
 
 
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql_on_odd_rows(spark, odd, odd_con, name):
+    assert_same(JOBS[name](spark, odd), odd_con, sql.statement(name))
+
+
 def test_every_statement_has_a_job():
     assert set(sql.available()) <= set(JOBS)
