@@ -5,7 +5,8 @@ task, so a group holding a third of all rows becomes a third of the job in a
 single task. ``ordinal_within`` gives the same numbers but splits such groups:
 
 1. groups above ``heavy_rows`` rows are found with a grouped count (combined
-   on the map side, so the hot group costs no more than any other);
+   on the map side, so the hot group costs no more than any other); when
+   there are none, the plain window is the whole plan;
 2. ordinary groups are numbered with the plain window;
 3. rows of heavy groups are range-partitioned on (group, order), which
    spreads one group over many tasks along its ordering. Each task numbers
@@ -43,12 +44,15 @@ def ordinal_within(
     group = list(group)
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    heavy = df.groupBy(*group).count().filter(F.col("count") > heavy_rows).select(*group)
-    heavy = F.broadcast(heavy)
+    numbered = Window.partitionBy(*group).orderBy(*order)
+    counts = df.groupBy(*group).count().filter(F.col("count") > heavy_rows).select(*group)
+    # At most rows / heavy_rows keys, so the list is small by construction.
+    heavy_keys = counts.collect()
+    if not heavy_keys:
+        return df.withColumn(name, F.row_number().over(numbered).cast("int"))
+    heavy = F.broadcast(spark.createDataFrame(heavy_keys, counts.schema))
 
-    plain = df.join(heavy, group, "left_anti").withColumn(
-        name, F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    )
+    plain = df.join(heavy, group, "left_anti").withColumn(name, F.row_number().over(numbered))
 
     big = df.join(heavy, group, "left_semi")
     ranged = big.repartitionByRange(n, *[F.col(g).asc() for g in group], *order).withColumn(
