@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.llm import decontaminate, line_dedup, mixing, sharding, url_filter
+from sellerlake.llm import decontaminate, language, line_dedup, mixing, quality, secret_scan, sharding, url_filter
+from sellerlake.llm import near_duplicates as near
+from sellerlake.llm import repeated_passages as passages
 from sellerlake.session import configure
 from sellerlake.sources.tables import table
 
@@ -64,3 +66,34 @@ def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(docs, 16).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its words, those inside passages of 35 words that occur elsewhere, and a digest of the rest."""
+    kept = passages.remove_repeated(_documents(spark, folder), length=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to; the first of a group is kept."""
+    return near.group(_documents(spark, folder), percent=85)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's word, symbol and repetition counts, and whether the quality rules keep it."""
+    return quality.judge(_documents(spark, folder))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those that state one."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    docs = _documents(spark, folder).withColumn("held_out", held_out)
+    model = language.train(docs.where(~F.col("held_out")))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents, as digests, with the documents that hold them."""
+    model = secret_scan.train(secret_scan.labelled_findings(configure(spark)))
+    found = secret_scan.find_secrets(_documents(spark, folder), model)
+    return found.select("doc_id", "at", F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("secret_sha256"), "score")

@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 
 #: Labelled hosts and paths, made up for training: the pages that a corpus should leave out ...
 UNWANTED = """
-best-casino.example/play  www.casino-royal.example/slots  online-casino.example/bonus  win-big.example/jackpot
-m.poker-win.example/en/1  free-poker.example/join  sports-bets.example/odds  free-betting.example/tips
-www.bet-now.example/live  lotto-win.example/tickets  slots-free.example/spin  cheap-meds.example/buy
-www.pills-online.example/order  diet-pills.example/sale  cheap-viagra.example/buy  pharma-pills.example/no-rx
-adult-video.example/watch  www.adult-chat.example/live  xxx-tube.example/v/12  sex-cams.example/now
-hot-porn.example/free  m.adult-dating.example/meet  spam-links.example/list  link-farm.example/seo
-www.article-spam.example/p/3  seo-farm.example/backlinks  content-farm.example/a/77  ads-server.example/click
-ad-track.example/pixel  track-click.example/r  www.ads-network.example/banner  popup-ads.example/show
-click-tracker.example/go  free-gift.example/claim  win-prize.example/iphone  cheap-loans.example/apply
-payday-cheap.example/cash  replica-cheap.example/watches  free-spins.example/casino  www.crypto-win.example/double
+best-casino.example/play  www.casino-royal.example/en/40  blog.online-casino.example/bonus  win-big.example/fr/114
+m.poker-win.example/en/1  free-poker.example/de/188  sports-bets.example/odds  blog.free-betting.example/es/262
+www.bet-now.example/live  lotto-win.example/en/336  slots-free.example/spin  cheap-meds.example/fr/410
+www.pills-online.example/order  diet-pills.example/de/484  cheap-viagra.example/buy  pharma-pills.example/es/558
+adult-video.example/watch  www.adult-chat.example/en/632  xxx-tube.example/v/12  sex-cams.example/fr/706
+hot-porn.example/free  m.adult-dating.example/de/780  blog.spam-links.example/list  link-farm.example/es/854
+www.article-spam.example/p/3  seo-farm.example/en/28  content-farm.example/a/77  blog.ads-server.example/fr/102
+ad-track.example/pixel  track-click.example/de/176  www.ads-network.example/banner  popup-ads.example/es/250
+blog.click-tracker.example/go  free-gift.example/en/324  win-prize.example/iphone  cheap-loans.example/fr/398
+payday-cheap.example/cash  blog.replica-cheap.example/de/472  free-spins.example/casino
+www.crypto-win.example/es/546
 """
 #: ... and the pages it should keep.
 WANTED = """
@@ -77,10 +78,11 @@ def _grams(mark: str, part: Column, n: int) -> Column:
 def _features(urls: DataFrame, shortest: int, longest: int, buckets: int) -> DataFrame:
     """Adds ``features``: hashed character n-grams; those of the host's name and of the path have different marks.
 
-    The last label of a host (its top-level domain) says nothing about the page and is left out.
+    A host's top-level domain and the value of numbers say nothing about a page and are left out.
     """
     name = F.regexp_replace(F.coalesce("host", F.lit("")), r"\.[^.]*$", "")
-    marked = urls.withColumn("_parts", F.array(F.concat(F.lit("^"), name, F.lit("$")), F.concat(F.lit("/"), F.coalesce("path", F.lit("")))))
+    path = F.concat(F.lit("/"), F.regexp_replace(F.coalesce("path", F.lit("")), "[0-9]+", "0"))
+    marked = urls.withColumn("_parts", F.array(F.concat(F.lit("^"), name, F.lit("$")), path))
     grams = [
         _grams(mark, F.get("_parts", F.lit(at)), n) for at, mark in enumerate("hp") for n in range(shortest, longest + 1)
     ]
