@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 BUSINESS_ZONE = "America/Sao_Paulo"
 # Extraction windows use a fixed offset rather than the named zone.
 EXTRACTION_OFFSET = "-03:00"
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def local_date(ts: Column, zone: str = BUSINESS_ZONE) -> Column:
@@ -37,15 +38,19 @@ def whole_hours(start: Column, end: Column) -> Column:
     return F.timestamp_diff("HOUR", start, end)
 
 
-def ts_literal(value: dt.datetime | dt.date | str) -> Column:
-    """A UTC timestamp literal."""
+def instant(value: Column | dt.datetime | dt.date | str | None) -> Column:
+    """A UTC instant: a column as it is, a datetime (UTC if it names no zone), a date's first instant, now for None."""
+    if value is None:
+        return F.current_timestamp()
+    if isinstance(value, Column):
+        return value
     if isinstance(value, str):
         return F.to_timestamp(F.lit(value))
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=dt.timezone.utc)
-        return F.timestamp_seconds(F.lit(value.timestamp()))
-    return F.to_timestamp(F.lit(value.isoformat()))
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit((value - EPOCH) // dt.timedelta(microseconds=1)))
 
 
 def date_literal(value: dt.date | str) -> Column:

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerlake.functions.dates import EPOCH
 from sellerlake.jobs import tables as T
 from sellerlake.jobs.tables import _t
 from sellerlake.plans import checks, expenses, monitor, reports
@@ -21,9 +22,10 @@ from sellerlake.sources import api
 from sellerlake.types import MONEY
 
 
-def newest(df: DataFrame, column: str):
-    """The greatest value of ``column`` (one scalar; a metadata-sized aggregate)."""
-    return df.agg(F.max(column)).first()[0]
+def newest(df: DataFrame, column: str) -> dt.datetime | None:
+    """The greatest instant of ``column``, in UTC whatever the zone of this process."""
+    micros = df.agg(F.unix_micros(F.max(column))).first()[0]
+    return None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
 
 
 def order_as_of(spark: SparkSession, folder: str) -> dt.datetime | None:
@@ -379,6 +381,41 @@ def stale_or_empty_tables(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.stale_or_empty_tables(_t(spark, folder, "structure_history"), as_of=history_as_of(spark, folder))
 
 
+def silver_not_null_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs in the columns that the silver views must always fill."""
+    return checks.silver_not_null_checks({name: getattr(T, name)(spark, folder) for name in checks.SILVER_REQUIRED})
+
+
+def missing_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs sold without a cost in force."""
+    return reports.missing_costs(T.order_line_facts(spark, folder), _t(spark, folder, "product_costs"))
+
+
+def unsettled_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders sold whose payout has not arrived by the newest order load."""
+    return reports.unsettled_orders(
+        T.orders_silver(spark, folder), T.settlements_silver(spark, folder), as_of=order_as_of(spark, folder)
+    )
+
+
+def amortize_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service contract's total spread over the months of its term."""
+    return reports.amortize(_t(spark, folder, "service_contracts"))
+
+
+def run_log_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, findings, tickets and minutes per agent in the 30 days up to the newest run."""
+    log = _t(spark, folder, "agent_run_log")
+    return reports.run_log_summary(
+        log.select(
+            F.col("agente").alias("agent"), F.col("executado_em").alias("started_at"),
+            (F.col("veredito") == "achado").alias("had_finding"), F.col("cards_criados").alias("tickets_opened"),
+            (F.col("duracao_seg") / 60).alias("minutes"),
+        ),
+        as_of=newest(log, "executado_em"),
+    )
+
+
 def table_health_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The day's health verdict from the snapshot history: the first failing class, or no row."""
     history = _t(spark, folder, "structure_history")

@@ -12,10 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerlake.functions.dates import instant
 from sellerlake.jobs import reports as R
 from sellerlake.jobs import tables as T
 from sellerlake.jobs.tables import _t
-from sellerlake.plans import expenses
+from sellerlake.plans import expenses, monitor
 from sellerlake.plans.refresh import refresh_window as refresh_plan
 from sellerlake.session import run_folder
 from sellerlake.sources import catalog
@@ -67,6 +68,34 @@ def table_stats(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.table_stats(spark, REPORT_NAMESPACE)
 
 
+def structure_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the report tables and append their structure to a copy of the monitor's history; returns the new rows."""
+    path = run_folder(spark, "structure_history")
+    _t(spark, folder, "structure_history").write.parquet(path)
+    write_report_tables(spark, folder)
+    return append_snapshot(spark, path)
+
+
+def append_snapshot(spark: SparkSession, history_path: str) -> DataFrame:
+    """Append today's structure of the report tables to the stored history; returns the new rows, read back."""
+    now = dt.datetime.now(dt.timezone.utc)
+    catalog.structure_snapshot(spark, REPORT_NAMESPACE, now).write.mode("append").parquet(history_path)
+    return spark.read.parquet(history_path).filter(F.col("aferido_em") == instant(now))
+
+
+def monitor_tables(spark: SparkSession, folder: str, history_path: str, verdict_path: str) -> None:
+    """The monitor's daily run: store the snapshot, then the verdict (in a new folder), and raise if a fault is found."""
+    append_snapshot(spark, history_path)
+    history = spark.read.parquet(history_path)
+    verdict = monitor.health_verdict(
+        monitor.schema_regressions(history),
+        monitor.stale_or_empty_tables(history, as_of=R.newest(history, "aferido_em")),
+        monitor.undocumented_columns(monitor.newest_columns(history), _t(spark, folder, "field_dictionary")),
+    )
+    verdict.write.parquet(verdict_path)
+    monitor.require_healthy(spark.read.parquet(verdict_path))
+
+
 def daily_gold_build(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run: publish the silver views, write the report tables, run every check.
 

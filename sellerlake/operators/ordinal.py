@@ -1,20 +1,8 @@
 """Row numbers within groups that stay parallel when one group is huge.
 
-``row_number() OVER (PARTITION BY g ORDER BY o)`` sorts each group in one
-task, so a group holding a third of all rows becomes a third of the job in a
-single task. ``ordinal_within`` gives the same numbers but splits such groups:
-
-1. groups above ``heavy_rows`` rows are found with a grouped count (combined
-   on the map side, so the hot group costs no more than any other); when
-   there are none, the plain window is the whole plan;
-2. ordinary groups are numbered with the plain window;
-3. rows of heavy groups are range-partitioned on (group, order), which
-   spreads one group over many tasks along its ordering. Each task numbers
-   its slice, and a slice's offset is the number of the group's rows in the
-   slices before it, taken from a per-slice count.
-
-The heavy-group table has at most ``rows / heavy_rows`` entries and the offset
-table at most that many plus one per slice, so both are broadcast safely.
+``row_number() OVER (PARTITION BY g ORDER BY o)`` sorts each group in one task. ``ordinal_within`` cuts every
+group into slices along its order, for example days, numbers each slice on its own and adds the rows of the
+slices before it, which come from a grouped count. One plan serves groups of all sizes.
 """
 
 from __future__ import annotations
@@ -24,50 +12,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_HEAVY_ROWS = 2_000_000
-
 
 def ordinal_within(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column],
-    name: str,
-    heavy_rows: int = DEFAULT_HEAVY_ROWS,
-    slices: int | None = None,
+    df: DataFrame, group: Sequence[str], slice_by: Column, order: Sequence[Column], name: str
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in its group under ``order``.
 
-    ``order`` must be a total order within each group (end it with a unique
-    column) for the numbers to be deterministic. Rows whose group columns are
-    NULL are numbered together, on the plain path.
+    ``slice_by`` must not fall along ``order``; its NULLs belong last. ``order`` must be a total order within
+    each group (end it with a unique column) for the numbers to be deterministic. Rows whose group columns are
+    NULL are numbered together.
     """
-    group = list(group)
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = Window.partitionBy(*group).orderBy(*order)
-    counts = df.groupBy(*group).count().filter(F.col("count") > heavy_rows).select(*group)
-    # At most rows / heavy_rows keys, so the list is small by construction.
-    heavy_keys = counts.collect()
-    if not heavy_keys:
-        return df.withColumn(name, F.row_number().over(numbered).cast("int"))
-    heavy = F.broadcast(spark.createDataFrame(heavy_keys, counts.schema))
-
-    plain = df.join(heavy, group, "left_anti").withColumn(name, F.row_number().over(numbered))
-
-    big = df.join(heavy, group, "left_semi")
-    ranged = big.repartitionByRange(n, *[F.col(g).asc() for g in group], *order).withColumn(
-        "__slice", F.spark_partition_id()
-    )
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy(*group, "__slice").orderBy(*order))
-    )
-    before = Window.partitionBy(*group).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*group, "__slice").count()
-        .withColumn("__offset", F.coalesce(F.sum("count").over(before), F.lit(0)))
-        .drop("count")
+    cut = df.withColumn("__slice", slice_by)
+    before = Window.partitionBy(*group).orderBy(F.col("__slice").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = cut.groupBy(*group, "__slice").count().select(
+        *[F.col(g).alias(f"__{g}") for g in group],
+        F.col("__slice").alias("__at"),
+        F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__offset"),
     )
-    split = local.join(F.broadcast(offsets), [*group, "__slice"]).withColumn(
-        name, (F.col("__local") + F.col("__offset")).cast("int")
-    ).drop("__slice", "__local", "__offset")
-    return plain.withColumn(name, F.col(name).cast("int")).unionByName(split)
+    same = F.col("__slice").eqNullSafe(F.col("__at"))
+    for g in group:
+        same &= F.col(g).eqNullSafe(F.col(f"__{g}"))
+    within = Window.partitionBy(*group, "__slice").orderBy(*order)
+    numbered = cut.withColumn("__local", F.row_number().over(within)).join(offsets, same)
+    return numbered.select(*df.columns, (F.col("__local") + F.col("__offset")).cast("int").alias(name))

@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerlake.functions.dates import BUSINESS_ZONE, local_date
+from sellerlake.functions.dates import BUSINESS_ZONE, instant, local_date
 from sellerlake.types import MONEY
 
 # Accepted domains of the report tables' coded columns (exact text).
@@ -32,21 +32,6 @@ CAMPAIGN_STATUSES = ["ongoing", "closed", "paused"]
 COST_REQUIRED_FROM = dt.date(2026, 6, 1)
 
 
-def _instant(value) -> Column:
-    """A UTC instant from a Column, a datetime, a date (its first instant) or None (now)."""
-    if value is None:
-        return F.current_timestamp()
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return F.to_timestamp(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")))
-    if isinstance(value, dt.date):
-        return F.to_timestamp(F.lit(value.isoformat()))
-    return F.to_timestamp(F.lit(value))
-
-
 def _text(c: Column) -> Column:
     """A value as text for reporting: dates ISO, numbers plain."""
     return c.cast("string")
@@ -82,7 +67,7 @@ def report_not_null_checks(
     Cost and margin are required only on orders created from ``cost_from``.
     Missing GMV has its own graded check (``gmv_missing``).
     """
-    since = F.col("create_time") >= _instant(cost_from)
+    since = F.col("create_time") >= instant(cost_from)
     parts = [
         null_counts(lines, "order_line_facts", [
             ("canal", None), ("order_sn", None), ("item_id", None), ("item_sku", None),
@@ -109,7 +94,7 @@ def gmv_missing(lines: DataFrame, as_of=None, grace_days: int = 30) -> DataFrame
     will not be re-read again, so its GMV is lost. Cancelled and unpaid orders
     never settle and are excluded.
     """
-    at = _instant(as_of)
+    at = instant(as_of)
     return lines.filter(
         F.col("gmv_item").isNull()
         & ~F.col("order_status").isin("CANCELLED", "UNPAID")
@@ -220,7 +205,7 @@ def daily_spend_reconciliation(shop: DataFrame, campaigns: DataFrame, tolerance:
 def keyword_freshness(keywords_df: DataFrame, as_of=None, max_days: int = 10, zone: str = BUSINESS_ZONE) -> DataFrame:
     """One row when the newest keyword snapshot is more than ``max_days`` business days old."""
     newest = keywords_df.agg(F.max("data_snapshot").alias("newest"))
-    days_old = F.datediff(local_date(_instant(as_of), zone), F.col("newest"))
+    days_old = F.datediff(local_date(instant(as_of), zone), F.col("newest"))
     return newest.filter(F.col("newest").isNotNull()).select("newest", days_old.cast("int").alias("days_old")).filter(
         F.col("days_old") > max_days
     )
@@ -281,3 +266,27 @@ def check_report(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+#: Columns that the silver views must always fill.
+SILVER_REQUIRED = {
+    "orders_silver": ["order_sn"],
+    "order_items_silver": ["order_sn", "loaded_at", "item_sku", "quantity_purchased"],
+    "shop_ads_daily_silver": ["data", "gasto"],
+    "campaign_ads_daily_silver": ["campaign_id", "data", "gasto"],
+    "campaign_settings_silver": ["campaign_id"],
+    "keywords_silver": ["item_id", "palavra", "data_snapshot", "volume_busca"],
+}
+
+
+def silver_not_null_checks(views: dict[str, DataFrame]) -> DataFrame:
+    """Rows and NULLs of every required column; each view is read once."""
+    out = None
+    for name, columns in SILVER_REQUIRED.items():
+        counts = views[name].agg(F.count("*").alias("linhas"), *(F.count_if(F.col(c).isNull()).alias(c) for c in columns))
+        rows = counts.unpivot("linhas", columns, "campo", "nulos").select(
+            F.lit(name).alias("tabela"), "campo", "linhas", "nulos",
+            F.when(F.col("nulos") > 0, "error").otherwise("pass").alias("status"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out

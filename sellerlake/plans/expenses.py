@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerlake.plans.checks import CHANNELS
+from sellerlake.sources.files import read_seed, write_seed
 
 SHEET_COLUMNS = ["competencia", "canal", "categoria", "descricao", "valor", "observacao"]
 
@@ -51,15 +52,12 @@ def export_expenses(sheet: DataFrame, path: str) -> DataFrame:
     if rejected:
         raise RejectedRows("expense sheet has rows that fail validation; nothing was exported")
     rows = non_blank_rows(sheet).select(*SHEET_COLUMNS)
-    # One file is the product: the sheet is a fixed-size hand-kept table.
-    rows.coalesce(1).write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    write_seed(rows, path)
     return read_expense_csv(sheet.sparkSession, path)
 
 
 def read_expense_csv(spark, path: str) -> DataFrame:
     """Read an exported or hand-written expense CSV under the sheet's declared schema."""
-    from sellerlake.sources.files import read_seed
-
     return read_seed(spark, path, EXPENSE_SCHEMA)
 
 

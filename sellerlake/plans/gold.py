@@ -74,6 +74,15 @@ def _matching_settlement_line(items: Column, item_id: Column, model_id: Column)
     return F.get(matches, 0)
 
 
+def first_orders(orders: DataFrame) -> DataFrame:
+    """The ``order_sn`` of each buyer's first order, by creation time (unknown last) and order number."""
+    first = F.min(F.struct(F.col("create_time").isNull().alias("undated"), "create_time", "order_sn"))
+    named = orders.filter(F.col("buyer_username").isNotNull())
+    return named.groupBy("buyer_username").agg(first.alias("first")).select(
+        F.col("first.order_sn").alias("order_sn"), F.lit(True).alias("__first")
+    )
+
+
 def order_line_facts(
     order_bronze: DataFrame,
     escrow_bronze: DataFrame,
@@ -90,16 +99,14 @@ def order_line_facts(
     orders the result by creation time, order number and SKU for display.
     """
     latest = silver.latest_orders(order_bronze)
-    header = ["order_status", "create_time", "pay_time"]
+    header = ["order_status", "create_time", "pay_time", "buyer_username"]
     lines = silver.order_items_from_latest(latest, header=header)
     lines = top_per_key(lines, ["order_sn", "item_id", "model_id"], [F.col("pos").asc()])
 
-    customers = silver.customer_orders(silver.orders_from_latest(latest)).select(
-        "order_sn", "customer_type"
-    )
+    firsts = first_orders(silver.orders_from_latest(latest))
     settled = settlement_per_order(escrow_bronze)
 
-    joined = lines.join(customers, "order_sn", "left").join(settled, "order_sn", "left")
+    joined = lines.join(firsts, "order_sn", "left").join(settled, "order_sn", "left")
     line = _matching_settlement_line(F.col("__settlement_items"), F.col("item_id"), F.col("model_id"))
     sl = silver.settlement_item_columns(
         line, only=("preco_desconto_linha", "cupom_vendedor", "cupom_shopee", "gmv_item")
@@ -127,7 +134,8 @@ def order_line_facts(
     out = costed.select(
         F.lit(channel).alias("canal"),
         "order_sn", "item_id", "model_id", "order_status", "create_time", "pay_time",
-        "customer_type", "item_sku", "sku_custo", "item_name", "model_name", "quantity_purchased",
+        F.when(F.col("__first"), "Novo").when(F.col("buyer_username").isNotNull(), "Recorrente").alias("customer_type"),
+        "item_sku", "sku_custo", "item_name", "model_name", "quantity_purchased",
         "preco_tabela", "discounted_price",
         cost.alias("cmv_unitario"),
         _money(price * qty).alias("receita_item"),

@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerlake.functions.dates import BUSINESS_ZONE, local_date
-from sellerlake.plans.checks import _instant
+from sellerlake.functions.dates import BUSINESS_ZONE, instant, local_date
 
 HISTORY_COLUMNS = ["aferido_em", "tabela", "colunas", "assinatura", "linhas", "ultima_escrita"]
 
@@ -79,7 +78,7 @@ def structure_changes(history: DataFrame, zone: str = BUSINESS_ZONE) -> DataFram
 def latest_table_status(history: DataFrame, as_of=None, zone: str = BUSINESS_ZONE) -> DataFrame:
     """Rows at each table's newest snapshot with row count and business days since the last write."""
     newest = rows_at_newest(history)
-    days = F.datediff(local_date(_instant(as_of), zone), local_date(F.col("ultima_escrita"), zone))
+    days = F.datediff(local_date(instant(as_of), zone), local_date(F.col("ultima_escrita"), zone))
     return newest.select("tabela", "aferido_em", "linhas", days.cast("int").alias("days_since_write"))
 
 
@@ -101,7 +100,7 @@ def stale_or_empty_tables(history: DataFrame, as_of=None, max_hours: int = 30) -
     age: a table rebuilt every day over unchanged data is healthy.
     """
     newest = rows_at_newest(history)
-    hours = F.timestamp_diff("HOUR", F.col("ultima_escrita"), _instant(as_of))
+    hours = F.timestamp_diff("HOUR", F.col("ultima_escrita"), instant(as_of))
     rows = newest.select("tabela", "linhas", hours.alias("hours"))
     empty = rows.filter(F.col("linhas") == 0).select("tabela", F.lit("empty").alias("problem"), "hours")
     stale = rows.filter(F.col("hours") > max_hours).select("tabela", F.lit("stale").alias("problem"), "hours")
@@ -135,3 +134,14 @@ def health_verdict(regressions: DataFrame, stale_or_empty: DataFrame, undocument
     return first.select(
         "class", F.when(F.col("class") == "undocumented", F.col("__count").cast("string")).otherwise(F.col("__names")).alias("tables")
     )
+
+
+class UnhealthyTables(RuntimeError):
+    """Raised when the monitor's verdict names a failing class."""
+
+
+def require_healthy(verdict: DataFrame) -> None:
+    """Raises if the verdict has a row; call it once the snapshot and the verdict are stored."""
+    failing = verdict.first()
+    if failing is not None:
+        raise UnhealthyTables(f"{failing['class']}: {failing['tables']}")

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerlake.functions.dates import EXTRACTION_OFFSET, midnight_at_offset, ts_literal
+from sellerlake.functions.dates import EXTRACTION_OFFSET, instant, midnight_at_offset
 from sellerlake.functions.json import json_value, parsed
 
 
@@ -56,7 +56,7 @@ def refresh_window(
     """Bronze order rows whose payload ``create_time`` lies in the re-read window, unchanged."""
     low, high = window_bounds(as_of, days, start, end)
     created = json_value(parsed("raw_data"), "$.create_time", "epoch")
-    return order_bronze.filter((created >= ts_literal(low)) & (created < ts_literal(high)))
+    return order_bronze.filter((created >= instant(low)) & (created < instant(high)))
 
 
 def slice_date_ranges(ranges: DataFrame, max_days: int, start: str = "start", end: str = "end") -> DataFrame:

@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellerlake.functions.dates import BUSINESS_ZONE, date_literal, local_date, local_month, month_of, ts_literal
+from sellerlake.functions.dates import BUSINESS_ZONE, date_literal, instant, local_date, local_month, month_of
 from sellerlake.operators.windows import rank_within
 from sellerlake.types import MONEY, RATE
 
@@ -24,17 +24,6 @@ def _ratio(num: Column, den: Column, places: int = 4) -> Column:
     return F.round(F.try_divide(num.cast("decimal(28,9)"), F.nullif(den, F.lit(0)).cast("decimal(28,9)")), places).cast(RATE)
 
 
-def _cutoff(value: dt.date | dt.datetime | str | None) -> Column:
-    """A UTC instant; a date means its first instant, None means now."""
-    if value is None:
-        return F.current_timestamp()
-    if isinstance(value, dt.datetime):
-        return ts_literal(value)
-    if isinstance(value, dt.date):
-        return ts_literal(dt.datetime(value.year, value.month, value.day))
-    return F.to_timestamp(F.lit(value))
-
-
 # ---------------------------------------------------------------- order lines
 
 def sales_summary(lines: DataFrame, paid_until=None, zone: str = BUSINESS_ZONE) -> DataFrame:
@@ -43,7 +32,7 @@ def sales_summary(lines: DataFrame, paid_until=None, zone: str = BUSINESS_ZONE)
     A date cutoff means its first instant in UTC. Lines with missing GMV are
     counted so a gap in settlements is visible.
     """
-    paid = lines.filter(F.col("pay_time").isNotNull() & (F.col("pay_time") <= _cutoff(paid_until)))
+    paid = lines.filter(F.col("pay_time").isNotNull() & (F.col("pay_time") <= instant(paid_until)))
     return paid.groupBy(local_month(F.col("pay_time"), zone).alias("month")).agg(
         F.count_distinct("order_sn").alias("orders"),
         F.sum("gmv_item").cast(MONEY).alias("gmv"),
@@ -78,7 +67,7 @@ def paid_orders(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 def stuck_orders(lines: DataFrame, as_of=None, stuck_days: int = 30) -> DataFrame:
     """Lines neither completed nor cancelled, with whole hours since their load, longest first."""
-    at = _cutoff(as_of)
+    at = instant(as_of)
     open_lines = lines.filter(
         F.col("order_status").isNull() | ~F.col("order_status").isin("COMPLETED", "CANCELLED")
     )
@@ -272,7 +261,7 @@ def campaign_labels(ads: DataFrame) -> DataFrame:
     distinct = ads.groupBy("campaign_id", "nome_anuncio").agg(
         F.max(F.col("qtd_itens").isNull().cast("int")).alias("__group")
     )
-    label = F.nullif(F.regexp_extract(F.col("nome_anuncio"), r"\[([^\[\]]*)\]$", 1), F.lit(""))
+    label = F.nullif(F.regexp_extract(F.col("nome_anuncio"), r"\[([^\[\]]*)\]\z", 1), F.lit(""))
     return distinct.select("campaign_id", "nome_anuncio", label.alias("label"), (F.col("__group") == 1).alias("is_group"))
 
 
@@ -475,7 +464,7 @@ def monthly_pnl(lines: DataFrame, shop: DataFrame, expenses: DataFrame, as_of=No
     if as_of is None:
         end_month = local_month(F.current_timestamp(), zone)
     elif isinstance(as_of, dt.datetime):
-        end_month = local_month(ts_literal(as_of), zone)
+        end_month = local_month(instant(as_of), zone)
     else:
         end_month = month_of(date_literal(as_of))
     months_seen = sales.select("month").unionByName(ads.select("month")).unionByName(exp.select("month"))
@@ -528,17 +517,21 @@ def shared_expense_allocation(expenses: DataFrame, lines: DataFrame, shared: str
 
 
 def amortize(contracts: DataFrame) -> DataFrame:
-    """Spread each contract's total over N accrual months; the last month takes the leftover cents.
+    """One row per service contract and month of its term, with that month's part of the total.
 
-    ``contracts`` has ``contract, first_month, months, total``.
+    Every month but the last gets the total over the months, cut to whole cents toward zero; the last gets what
+    is left, so a contract's months add up to its total. Contracts without a start, a total or at least one
+    month give no rows.
     """
-    n = F.col("months")
-    share = F.floor(F.col("total") * 100 / n) / 100
-    exploded = contracts.select("contract", "first_month", "months", "total", F.posexplode(F.sequence(F.lit(1), n)).alias("i", "_"))
-    last = F.col("i") == n - 1
-    value = F.when(last, F.col("total") - share * (n - 1)).otherwise(share)
-    return exploded.select(
-        "contract", F.add_months(F.col("first_month"), F.col("i")).alias("competencia"), value.cast(MONEY).alias("valor")
+    known = contracts.filter("inicio is not null and valor_total is not null and meses >= 1")
+    cents = (F.col("valor_total") * 100).cast("bigint")
+    share = F.expr("(cast(valor_total * 100 as bigint)) div meses")  # whole cents, toward zero
+    parts = known.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("meses"))).alias("parcela"))
+    value = F.when(F.col("parcela") == F.col("meses"), cents - share * (F.col("meses") - 1)).otherwise(share)
+    return parts.select(
+        "contrato_id", "parcela",
+        F.add_months(F.trunc("inicio", "month"), (F.col("parcela") - 1).cast("int")).alias("competencia"),
+        "canal", "categoria", "descricao", (value.cast("decimal(20,0)") / 100).cast(MONEY).alias("valor"),
     )
 
 
@@ -607,7 +600,7 @@ def run_log_summary(log: DataFrame, as_of, days: int = 30) -> DataFrame:
     ``log`` has ``agent, started_at, had_finding, tickets_opened, minutes``.
     Minutes are summed to one decimal; the busiest agent comes first.
     """
-    at = _cutoff(as_of)
+    at = instant(as_of)
     recent = log.filter((F.col("started_at") > at - F.make_interval(days=F.lit(days))) & (F.col("started_at") <= at))
     return recent.groupBy("agent").agg(
         F.count(F.lit(1)).alias("runs"),
@@ -615,3 +608,32 @@ def run_log_summary(log: DataFrame, as_of, days: int = 30) -> DataFrame:
         F.coalesce(F.sum("tickets_opened"), F.lit(0)).cast("bigint").alias("tickets_opened"),
         F.round(F.sum("minutes"), 1).cast("decimal(18,1)").alias("minutes"),
     ).orderBy(F.col("runs").desc(), F.col("agent"))
+
+
+def missing_costs(lines: DataFrame, costs: DataFrame) -> DataFrame:
+    """SKUs of order lines sold without a cost in force, and whether the cost table knows them at all."""
+    sold = lines.filter(F.col("cmv_unitario").isNull() & (F.col("order_status") != "CANCELLED"))
+    per_sku = sold.groupBy("sku_custo").agg(
+        F.count("*").alias("linhas"), F.count_distinct("order_sn").alias("pedidos"),
+        F.sum("quantity_purchased").cast("bigint").alias("unidades"),
+        F.sum("receita_item").cast("decimal(28,2)").alias("receita"),
+        F.min("create_time").alias("primeira_venda"), F.max("create_time").alias("ultima_venda"),
+    )
+    known = costs.select(F.col("sku").alias("sku_custo"), F.lit(True).alias("tem_custo")).distinct()
+    return per_sku.join(known, "sku_custo", "left").withColumn("tem_custo", F.coalesce("tem_custo", F.lit(False)))
+
+
+def unsettled_orders(orders: DataFrame, settlements: DataFrame, as_of, late_hours: int = 720) -> DataFrame:
+    """Orders sold that have no payout yet, with their age in whole days at ``as_of``.
+
+    ``sem_repasse``: no settlement at all; ``sem_valor``: one without an amount. A payout of 0 has arrived.
+    """
+    at = instant(as_of)
+    sold = orders.filter(~F.col("order_status").isin("CANCELLED", "UNPAID"))
+    paid = settlements.select("order_sn", "escrow_amount", F.lit(True).alias("__settled"))
+    return sold.join(paid, "order_sn", "left").filter(F.col("escrow_amount").isNull()).select(
+        "order_sn", "order_status", "create_time", "total_amount",
+        F.when(F.col("__settled"), "sem_valor").otherwise("sem_repasse").alias("motivo"),
+        F.timestamp_diff("DAY", F.col("create_time"), at).alias("dias"),
+        (F.col("create_time") < at - F.make_interval(hours=F.lit(late_hours))).alias("atrasado"),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.json import field_columns, json_array, json_text, json_value, parsed
 from sellerlake.operators.dedup import latest_per_key
-from sellerlake.operators.ordinal import DEFAULT_HEAVY_ROWS, ordinal_within
+from sellerlake.operators.ordinal import ordinal_within
 from sellerlake.types import MONEY
 
 # Order header fields: output column, JSON path, kind.
@@ -180,17 +180,17 @@ def order_items_from_latest(latest: DataFrame, header: list[str] = ()) -> DataFr
     )
 
 
-def customer_orders(orders_df: DataFrame, heavy_rows: int = DEFAULT_HEAVY_ROWS) -> DataFrame:
+def customer_orders(orders_df: DataFrame) -> DataFrame:
     """Number each buyer's orders by creation time; the first is 'Novo', later ones 'Recorrente'.
 
     Orders without a buyer are left out; cancelled orders count. Equal creation
-    times are ordered by order number, and unknown times come last. A buyer
-    with more than ``heavy_rows`` orders is numbered in parallel slices.
+    times are ordered by order number, and unknown times come last. A buyer's
+    orders are numbered by creation day, so that none is sorted in one task.
     """
     buyers = orders_df.filter(F.col("buyer_username").isNotNull()).select("order_sn", "buyer_username", "create_time")
     numbered = ordinal_within(
-        buyers, ["buyer_username"], [F.col("create_time").asc_nulls_last(), F.col("order_sn").asc()],
-        "order_sequence_number", heavy_rows=heavy_rows,
+        buyers, ["buyer_username"], F.to_date("create_time"),
+        [F.col("create_time").asc_nulls_last(), F.col("order_sn").asc()], "order_sequence_number",
     )
     return numbered.select(
         "order_sn", "buyer_username", "order_sequence_number",

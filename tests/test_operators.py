@@ -29,7 +29,7 @@ def test_ordinal_within_splits_a_hot_group(spark):
     got = {
         r["order_sn"]: r["seq"]
         for r in ordinal_within(
-            df, ["buyer"], [F.col("t").asc_nulls_last(), F.col("order_sn").asc()], "seq", heavy_rows=100, slices=6
+            df, ["buyer"], F.floor(F.col("t") / 7), [F.col("t").asc_nulls_last(), F.col("order_sn").asc()], "seq"
         ).collect()
     }
     want = {}

@@ -58,11 +58,17 @@ def test_missing_from_with_and_without_null_equality(spark):
 
 
 def test_amortize_gives_leftover_cents_to_the_last_month(spark):
-    df = spark.createDataFrame([("c1", dt.date(2026, 1, 1), 3, Decimal("100.00"))],
-                               "contract string, first_month date, months int, total decimal(18,2)")
-    got = [(r["competencia"], r["valor"]) for r in reports.amortize(df).orderBy("competencia").collect()]
-    assert got == [(dt.date(2026, 1, 1), Decimal("33.33")), (dt.date(2026, 2, 1), Decimal("33.33")),
-                   (dt.date(2026, 3, 1), Decimal("33.34"))]
+    day = dt.date(2026, 1, 15)
+    rows = [(1, day, 3, "100.00"), (2, day, 3, "-100.00"), (3, day, 3, "0.02"), (4, None, 3, "1.00"), (5, day, 0, "1.00")]
+    df = spark.createDataFrame(
+        [(i, "comum", "x", "y", start, n, Decimal(total)) for i, start, n, total in rows],
+        "contrato_id long, canal string, categoria string, descricao string, inicio date, meses long, valor_total decimal(18,2)",
+    )
+    got = {}
+    for r in reports.amortize(df).orderBy("contrato_id", "parcela").collect():
+        got.setdefault(r["contrato_id"], []).append(str(r["valor"]))
+        assert r["competencia"] == dt.date(2026, r["parcela"], 1)
+    assert got == {1: ["33.33", "33.33", "33.34"], 2: ["-33.33", "-33.33", "-33.34"], 3: ["0.00", "0.00", "0.02"]}
 
 
 def test_run_log_summary(spark):
