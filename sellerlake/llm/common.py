@@ -12,8 +12,8 @@ from sellerlake.session import run_folder
 
 #: The space characters that separate words: space, tab, newline, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\f\r"
-#: A side of a join is broadcast only when its measured size is at most this.
-BROADCAST_BYTES = 32 << 20
+#: A side of a join is broadcast only when its hash table takes at most this.
+BROADCAST_BYTES = 256 << 20
 #: Slices that a group is cut into for running totals; each slice is one sort of its own.
 SLICES = 1024
 
@@ -42,7 +42,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
-    """Marks a stored table for broadcast if its row count times ``row_bytes`` is within the bound.
+    """Marks a stored table for broadcast if its row count times ``row_bytes`` (in a hash table) is within the bound.
 
     Otherwise it is returned as it is, and the join shuffles both sides.
     """

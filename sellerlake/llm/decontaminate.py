@@ -55,7 +55,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, shingle: int
     for size in lengths:
         own = parts.where(F.col("size") == size).select("phrase", "n", F.posexplode(_shingles("w", size)).alias("offset", "shingle"))
         own = stored(own.where(F.col("offset") <= F.col("n") - size).withColumn("size", F.lit(size)), "benchmark-shingles")
-        all_own = broadcast_if_small(stored(own.select("shingle").distinct(), "benchmark-shingle-set"), 16)
+        all_own = broadcast_if_small(stored(own.select("shingle").distinct(), "benchmark-shingle-set"), 84)
         at = tokens.select("doc_id", "text_hash", F.posexplode_outer(_shingles("w", size)).alias("at", "shingle"))
         needed.append(own)
         found.append(at.join(all_own, "shingle").withColumn("size", F.lit(size)))

@@ -122,7 +122,7 @@ def train(docs: DataFrame, per_language: int = 400) -> Model:
         .mapInArrow(vectors, "lang string, x binary").collect()
     )
     rows = sorted(rows, key=lambda r: (r["lang"], bytes(r["x"])))
-    x = np.array([np.frombuffer(r["x"], dtype=np.float32) for r in rows]).reshape(len(rows), -1)
+    x = np.array([np.frombuffer(r["x"], dtype=np.float32) for r in rows]).reshape(len(rows), 1 << BITS)
     languages = np.array([r["lang"] for r in rows], dtype=object)
     families = np.array([family_of(r["lang"]) for r in rows], dtype=object)
     return Model(

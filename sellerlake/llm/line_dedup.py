@@ -76,7 +76,7 @@ def drop_common_lines(docs: DataFrame, documents: int = 10, batches: int = 4) ->
         part = lines.where(F.col("batch") == batch)
         runs.add(part.select(*KEY, F.coalesce("doc_id", "text_hash").alias("doc_id")))
     runs.compact(len(runs.levels) - 1)
-    common = broadcast_if_small(stored(runs.common, "common-lines"), 64)
+    common = broadcast_if_small(stored(runs.common, "common-lines"), 96)
     drops = (
         lines.join(common, KEY)
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))

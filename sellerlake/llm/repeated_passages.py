@@ -108,7 +108,7 @@ def remove_repeated(docs: DataFrame, length: int = 35) -> DataFrame:
 
     at_cover = rows.select("row", "text").mapInArrow(anchors, "row long, at int, hash long")
     repeated = at_cover.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    repeated = broadcast_if_small(stored(repeated, "repeated-anchors"), 12)
+    repeated = broadcast_if_small(stored(repeated, "repeated-anchors"), 84)
     marks = stored(at_cover.join(repeated, "hash").groupBy("row").agg(F.collect_set("at").alias("marks")), "anchor-marks")
     # Few candidates turn out to be single. A count of one comes with the window's own place, so no join is needed.
     single = (
