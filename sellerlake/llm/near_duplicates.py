@@ -134,24 +134,32 @@ def _shingle_pairs(sets: DataFrame, open_docs: DataFrame, percent: int) -> DataF
     alone = F.col("n") - F.size("rare")  # nobody shares these; they are the rarest
     prefix = F.greatest(F.lit(0), F.col("n") - overlap + 1 - alone).cast("int")
     posted = classes.select(
-        "doc", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-        F.explode(F.slice("rare", F.lit(1), prefix)).alias("rare"),
-    ).select("doc", "group", "low", "high", F.col("rare.shingle").alias("shingle"))
-    return _cross_pairs(stored(posted, "shingle-postings"), ["shingle", "low", "high"])
+        "doc", "group", "own", "other", "n", F.size("rare").alias("shared"),
+        F.posexplode(F.slice("rare", F.lit(1), prefix)).alias("at", "rare"),
+    ).select("doc", "group", "own", "other", "n", (F.col("shared") - F.col("at")).alias("rest"), F.col("rare.shingle").alias("shingle"))
+    return _cross_pairs(stored(posted, "shingle-postings"), percent)
 
 
-def _cross_pairs(posted: DataFrame, key: list[str]) -> DataFrame:
-    """Pairs within a list but not within a group: its members outside one main group, each with all others."""
+def _cross_pairs(posted: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a shingle posted for each other's class of sizes, but no group.
+
+    A list's members outside its main group meet all others; those within it need not meet each other. ``rest``
+    counts a document's shared shingles from the posted one on. From a pair's first common shingle on, both must
+    have as many left as the similarity asks for.
+    """
+    posted = posted.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    key = ["shingle", "low", "high"]
     sizes = posted.groupBy("group").agg(F.count_distinct("doc").alias("_n"))
     lists = posted.join(sizes, "group").groupBy(*key).agg(
         F.max(F.struct("_n", "group"))["group"].alias("main"), F.min("group").alias("_g"), F.max("group").alias("_h")
     ).where("_g <> _h")
     rows = posted.join(lists.select(*key, "main"), key)
-    few = rows.where("group <> main").select(*key, F.col("doc").alias("a"), F.col("group").alias("_group"))
-    same = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in key]
-    return few.alias("l").join(
-        rows.select(*key, F.col("doc").alias("b"), "group").alias("r"), [*same, F.col("_group") != F.col("group")]
-    ).select("a", "b")
+    few = rows.where("group <> main").select(
+        "shingle", "own", "other", F.col("doc").alias("a"), F.col("group").alias("_group"), F.col("n").alias("_n"), F.col("rest").alias("_rest")
+    )
+    met = rows.select("shingle", F.col("own").alias("other"), F.col("other").alias("own"), F.col("doc").alias("b"), "group", "n", "rest")
+    enough = F.least("rest", "_rest") * (100 + percent) >= (F.col("n") + F.col("_n")) * percent
+    return few.join(met, ["shingle", "own", "other"]).where(enough & (F.col("_group") != F.col("group"))).select("a", "b")
 
 
 def group(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -180,7 +188,7 @@ def group(docs: DataFrame, percent: int = 85) -> DataFrame:
         .withColumn("rare", F.explode(F.slice("rare", F.lit(1), F.size("rare") - COLLISIONS + 1)))
     )
     prefixes = stored(ranked.select("doc", "weight", F.col("rare.value").alias("value")), "signature-postings")
-    able = broadcast_if_small(stored(prefixes.select(F.col("doc").alias("doc_id")).distinct(), "candidates"), 16)
+    able = broadcast_if_small(stored(prefixes.select(F.col("doc").alias("doc_id")).distinct(), "candidates"), 84)
     sets = stored(texts.join(able, "doc_id").distinct().mapInArrow(_full, f"doc {kind}, shingles array<long>"), "full-sets")
 
     members = equal.join(named, ["set1", "set2"]).select(F.col("doc").alias("a"), F.col("doc_id").alias("b")).where("a <> b")
