@@ -13,6 +13,8 @@ by one, in a second prefix join over their shingles, which has no error. Every l
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ WORDS = 5
 #: Coordinates of a signature, and collisions asked for. At a similarity of 0.85 fewer are as rare as 1 in a million.
 COORDINATES, COLLISIONS = 32, 16
 UPPER_TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+#: Bits of a set's parity map.
+PARITY_BITS = 1024
 #: Relative width of the classes of set sizes within which the shingle join bounds the overlap.
 SIZE_STEP = 1.02
 
@@ -67,9 +71,20 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def parity(found: np.ndarray) -> np.ndarray:
+    """A bit map in which each hash of the set flips one bit.
+
+    What two sets share cancels out, so the bits in which their maps differ are at most the hashes that only one holds.
+    """
+    at = (found >> np.uint64(64 - (PARITY_BITS.bit_length() - 1))).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=PARITY_BITS) & 1).view(np.uint64)
+
+
 def _full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(_sets(batch))], ["doc", "shingles"])
+        sets = _sets(batch)
+        columns = [batch.column("doc_id"), _lists(sets), _lists([parity(s) for s in sets])]
+        yield pa.RecordBatch.from_arrays(columns, ["doc", "shingles", "parity"])
 
 
 def _similar(percent: int) -> Column:
@@ -137,15 +152,15 @@ def _shingle_pairs(sets: DataFrame, open_docs: DataFrame, percent: int) -> DataF
         "doc", "group", "own", "other", "n", F.size("rare").alias("shared"),
         F.posexplode(F.slice("rare", F.lit(1), prefix)).alias("at", "rare"),
     ).select("doc", "group", "own", "other", "n", (F.col("shared") - F.col("at")).alias("rest"), F.col("rare.shingle").alias("shingle"))
-    return _cross_pairs(stored(posted, "shingle-postings"), percent)
+    return _cross_pairs(stored(posted, "shingle-postings"), sets.select("doc", "parity"), percent)
 
 
-def _cross_pairs(posted: DataFrame, percent: int) -> DataFrame:
+def _cross_pairs(posted: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a shingle posted for each other's class of sizes, but no group.
 
     A list's members outside its main group meet all others; those within it need not meet each other. ``rest``
     counts a document's shared shingles from the posted one on. From a pair's first common shingle on, both must
-    have as many left as the similarity asks for.
+    have as many left as the similarity asks for. Their parity maps may differ in no more bits than it leaves room for.
     """
     posted = posted.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     key = ["shingle", "low", "high"]
@@ -153,13 +168,16 @@ def _cross_pairs(posted: DataFrame, percent: int) -> DataFrame:
     lists = posted.join(sizes, "group").groupBy(*key).agg(
         F.max(F.struct("_n", "group"))["group"].alias("main"), F.min("group").alias("_g"), F.max("group").alias("_h")
     ).where("_g <> _h")
-    rows = posted.join(lists.select(*key, "main"), key)
+    rows = posted.join(lists.select(*key, "main"), key).join(parities, "doc")
     few = rows.where("group <> main").select(
-        "shingle", "own", "other", F.col("doc").alias("a"), F.col("group").alias("_group"), F.col("n").alias("_n"), F.col("rest").alias("_rest")
+        "shingle", "own", "other", F.col("doc").alias("a"), F.col("group").alias("_group"), F.col("n").alias("_n"), F.col("rest").alias("_rest"),
+        F.col("parity").alias("_parity"),
     )
-    met = rows.select("shingle", F.col("own").alias("other"), F.col("other").alias("own"), F.col("doc").alias("b"), "group", "n", "rest")
+    met = rows.select("shingle", F.col("own").alias("other"), F.col("other").alias("own"), F.col("doc").alias("b"), "group", "n", "rest", "parity")
     enough = F.least("rest", "_rest") * (100 + percent) >= (F.col("n") + F.col("_n")) * percent
-    return few.join(met, ["shingle", "own", "other"]).where(enough & (F.col("_group") != F.col("group"))).select("a", "b")
+    differ = reduce(add, (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("_parity")[i])) for i in range(PARITY_BITS // 64)))
+    near = differ * (100 + percent) <= (F.col("n") + F.col("_n")) * (100 - percent)
+    return few.join(met, ["shingle", "own", "other"]).where((F.col("_group") != F.col("group")) & enough & near).select("a", "b")
 
 
 def group(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -189,7 +207,8 @@ def group(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
     prefixes = stored(ranked.select("doc", "weight", F.col("rare.value").alias("value")), "signature-postings")
     able = broadcast_if_small(stored(prefixes.select(F.col("doc").alias("doc_id")).distinct(), "candidates"), 84)
-    sets = stored(texts.join(able, "doc_id").distinct().mapInArrow(_full, f"doc {kind}, shingles array<long>"), "full-sets")
+    full = texts.join(able, "doc_id").distinct().mapInArrow(_full, f"doc {kind}, shingles array<long>, parity array<long>")
+    sets = stored(full, "full-sets")
 
     members = equal.join(named, ["set1", "set2"]).select(F.col("doc").alias("a"), F.col("doc_id").alias("b")).where("a <> b")
     links, groups = [], None
