@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
+from sellerlake.llm.common import stored
+
 UNDETERMINED = "und"
 #: Families of languages by ISO 639-1 code; a language not listed is a family of its own.
 FAMILIES = {
@@ -114,9 +116,13 @@ def train(docs: DataFrame, per_language: int = 400) -> Model:
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(x, pa.binary())], ["lang", "x"])
 
     known = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("h"))
+    hashes = stored(known.select("lang", "h"), "text-hashes")
+    # Hashes are spread evenly, so the lowest share of them holds enough: no language is ranked as a whole.
+    share = hashes.groupBy("lang").agg((4.0 * per_language / F.approx_count_distinct("h")).alias("share"))
+    low = hashes.join(share, "lang").where((F.col("h") / float(1 << 64) + 0.5) <= F.col("share"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    drawn = known.select("lang", "h").withColumn("rank", rank).where(F.col("rank") <= per_language)
-    drawn = drawn.select("lang", "h").distinct()
+    drawn = low.select("lang", "h").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
+    drawn = drawn.select("lang", "h")
     rows = (
         known.join(F.broadcast(drawn), ["lang", "h"]).dropDuplicates(["lang", "h"]).select("lang", "text")
         .mapInArrow(vectors, "lang string, x binary").collect()
