@@ -112,5 +112,8 @@ def daily_gold_build(spark: SparkSession, folder: str) -> DataFrame:
     written = write_report_tables(spark, folder)
     docs = catalog.persist_docs(spark, REPORT_NAMESPACE, _t(spark, folder, "field_dictionary"))
     by_role = {role: spark.table(written[name]) for role, name in REPORT_ROLES.items()}
-    report = R.check_report(spark, folder, report_tables=by_role)
+    silver = R.silver_not_null_checks(spark, folder).select(
+        F.concat_ws(".", F.lit("not_null"), "tabela", "campo").alias("check"), F.col("nulos").alias("violations"), "status"
+    )
+    report = R.check_report(spark, folder, report_tables=by_role).unionByName(silver)
     return report.withColumn("documented_columns", F.lit(docs).cast("bigint"))

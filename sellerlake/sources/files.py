@@ -23,6 +23,8 @@ from pyspark.sql.utils import AnalysisException
 
 from sellerlake.functions.json import is_falsy, variant_kind
 
+#: The folders, one per run date, that ``write_landing`` saves records in.
+DATED_FOLDERS = "extraction_date=*"
 BRONZE_COLUMNS = ["raw_data", "extraction_date", "loaded_at"]
 
 
@@ -31,45 +33,50 @@ def _empty_records(spark: SparkSession) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, folder: str, include_archived: bool = False) -> DataFrame:
-    """One row per record of each ``*.json`` file directly in ``folder``.
+    """One row per record of the landing files in ``folder``: ``record`` (variant) and ``extraction_date``.
 
-    A file holds a JSON array of records or a lone object (one record). The
-    file name's stem becomes ``extraction_date``, NULL when it is not a date.
-    Files under ``loaded/`` (already loaded) are read only on request. A
-    missing folder reads as no records. Returns ``record`` (variant) and
-    ``extraction_date``.
+    A ``*.json`` file directly in ``folder`` holds a JSON array of records or
+    a lone object (one record); its name's stem is the date, NULL when it is
+    not one. The dated folders that ``write_landing`` saves hold one record a
+    line. Files under ``loaded/`` (already loaded) are read only on request. A
+    missing folder reads as no records.
     """
-    paths = [f"{folder.rstrip('/')}/*.json"]
+    root = folder.rstrip("/")
+    layouts = [(f"{root}/*.json", True)]
     if include_archived:
-        paths.append(f"{folder.rstrip('/')}/loaded/*.json")
-    frames = []
-    for p in paths:
+        layouts.append((f"{root}/loaded/*.json", True))
+    layouts.append((f"{root}/{DATED_FOLDERS}", False))
+    found = _empty_records(spark)
+    for path, whole in layouts:
         try:
-            frames.append(spark.read.option("wholetext", True).text(p).select(
-                "value", F.col("_metadata.file_name").alias("__file")
-            ))
+            text = spark.read.text(path, wholetext=whole)
         except AnalysisException as e:
             if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
                 raise
-    if not frames:
-        return _empty_records(spark)
-    files = frames[0]
-    for f in frames[1:]:
-        files = files.unionByName(f)
-    return records_of_files(files)
+            continue
+        found = found.unionByName(records_of_files(text) if whole else records_of_lines(text))
+    return found
 
 
 def records_of_files(files: DataFrame) -> DataFrame:
-    """Explode ``value`` (a file's JSON text) into records dated by ``__file``'s stem."""
+    """The records of whole files read as text, dated by the file name's stem."""
     doc = F.parse_json(F.col("value"))
     as_list = F.when(variant_kind(doc).startswith("ARRAY"), F.try_variant_get(doc, "$", "array<variant>")).otherwise(F.array(doc))
-    stem = F.regexp_extract(F.col("__file"), r"^(.*)\.json$", 1)
+    stem = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.json$", 1)
     return files.select(
         F.explode(as_list).alias("record"),
         F.try_to_date(stem, "yyyy-MM-dd").alias("extraction_date"),
     )
 
 
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """The records of JSON Lines read as text, dated by the ``<column>=<date>`` folder they lie in."""
+    day = F.regexp_extract(F.col("_metadata.file_path"), r"=([^/=]*)/[^/]*$", 1)
+    return lines.filter(F.trim("value") != "").select(
+        F.parse_json("value").alias("record"), F.try_to_date(day, "yyyy-MM-dd").alias("extraction_date")
+    )
+
+
 def key_text(record: Column, field: str) -> Column:
     """A key field of a record as text (numbers as their digits); NULL when missing or JSON null."""
     return F.try_variant_get(record, f"$.{field}", "string")

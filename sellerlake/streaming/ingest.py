@@ -7,9 +7,10 @@ or a run with no new files, adds nothing. Every micro-batch is one load and
 gets one ``loaded_at`` (the batch's timestamp).
 
 ``latest_versions_stream`` keeps the newest version of each key while a
-bronze log is read as a stream. Each micro-batch is merged with the previous
-state into a new state version named after the batch id, so a retried batch
-overwrites its own version and applying a batch twice changes nothing.
+bronze log is read as a stream. The state is dealt into buckets by key. Each
+micro-batch merges the buckets its keys fall in and writes only those, as a
+state version named after the batch id, so a retried batch overwrites its own
+version and applying a batch twice changes nothing.
 No watermark is used: a late or backfilled version is never dropped, it simply
 loses to a newer one.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sellerlake.operators.dedup import latest_per_key
-from sellerlake.sources.files import records_of_files, to_bronze
+from sellerlake.sources.files import DATED_FOLDERS, records_of_files, records_of_lines, to_bronze
 
 
 def ingest_new_files(
@@ -35,18 +36,26 @@ def ingest_new_files(
     key_name: str,
     zero_is_missing: bool = True,
     max_files_per_trigger: int | None = None,
+    dated_lines: bool = False,
 ) -> None:
     """Append the records of landing files not loaded before to a bronze log, then stop.
 
+    Files are ``*.json`` in the landing folder or, with ``dated_lines``, the
+    JSON Lines in dated folders that ``write_landing`` saves.
+
     Runs with ``availableNow``: everything that has arrived is processed in
     one or more micro-batches and the query ends. Records with an incomplete
     key are left out of bronze.
     """
-    reader = spark.readStream.format("text").option("wholetext", True).option("pathGlobFilter", "*.json")
+    reader = spark.readStream.format("text")
+    if not dated_lines:
+        reader = reader.option("wholetext", True).option("pathGlobFilter", "*.json")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing_folder).select("value", F.col("_metadata.file_name").alias("__file"))
-    records = records_of_files(files)
+    if dated_lines:
+        records = records_of_lines(reader.load(f"{landing_folder.rstrip('/')}/{DATED_FOLDERS}"))
+    else:
+        records = records_of_files(reader.load(landing_folder))
     batch = to_bronze(records, key_fields, F.current_timestamp(), key_name, zero_is_missing)
     query = (
         batch.accepted.writeStream.format("parquet")
@@ -70,11 +79,17 @@ def merge_latest(state: DataFrame | None, batch: DataFrame, keys: Sequence[str])
 
 
 class VersionedState:
-    """A keyed state kept as one Parquet version per applied batch under ``folder``."""
+    """A keyed state in ``buckets`` parts, under ``folder``.
+
+    Each applied batch writes a version of the parts it changes; the state is
+    the newest version of every part. ``buckets`` must stay as it was when the
+    folder was first written.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.buckets = buckets
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/v={version:012d}"
@@ -94,15 +109,30 @@ class VersionedState:
                 out.append(int(name[2:]))
         return sorted(out)
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed version (below ``before`` when given), or None."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        return self.spark.read.parquet(self._path(vs[-1])) if vs else None
+    def _parts(self, version: int) -> dict[int, str]:
+        """The buckets that a version holds, and their folders."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._path(version))
+        entries = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        names = [st.getPath().getName() for st in entries]
+        return {int(n.split("=")[1]): f"{self._path(version)}/{n}" for n in names if n.startswith("__bucket=")}
+
+    def read(self, before: int | None = None, only: Sequence[int] | None = None) -> DataFrame | None:
+        """The newest committed state (of versions below ``before``, of the buckets ``only``), or None."""
+        wanted, found = set(range(self.buckets) if only is None else only), {}
+        for version in reversed([v for v in self.versions() if before is None or v < before]):
+            found = {b: p for b, p in self._parts(version).items() if b in wanted} | found
+            if len(found) == len(wanted):
+                break
+        return self.spark.read.parquet(*found.values()) if found else None
 
     def apply(self, batch: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
-        """Write version ``batch_id`` = merge of the version before it and ``batch``."""
-        merged = merge_latest(self.read(before=batch_id), batch, keys)
-        merged.write.mode("overwrite").parquet(self._path(batch_id))
+        """Write version ``batch_id``: the buckets that ``batch`` falls in, merged with their state before it."""
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
+        touched = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]  # at most one row a bucket
+        if touched:
+            merged = merge_latest(self.read(before=batch_id, only=touched), batch, keys).withColumn("__bucket", bucket)
+            merged.hint("rebalance", "__bucket").write.mode("overwrite").partitionBy("__bucket").parquet(self._path(batch_id))
 
 
 def latest_versions_stream(
