@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from sellerlake.llm.common import stored
+from sellerlake.llm.common import broadcast_if_small, stored
 
 UNDETERMINED = "und"
 #: Families of languages by ISO 639-1 code; a language not listed is a family of its own.
@@ -119,6 +119,7 @@ def train(docs: DataFrame, per_language: int = 400) -> Model:
     hashes = stored(known.select("lang", "h"), "text-hashes")
     # Hashes are spread evenly, so the lowest share of them holds enough: no language is ranked as a whole.
     share = hashes.groupBy("lang").agg((4.0 * per_language / F.approx_count_distinct("h")).alias("share"))
+    share = broadcast_if_small(stored(share, "language-shares"), 100)
     low = hashes.join(share, "lang").where((F.col("h") / float(1 << 64) + 0.5) <= F.col("share"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
     drawn = low.select("lang", "h").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
