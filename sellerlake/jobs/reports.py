@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from sellerlake.functions.dates import EPOCH
 from sellerlake.jobs import tables as T
 from sellerlake.jobs.tables import _t
-from sellerlake.plans import checks, expenses, monitor, reports
+from sellerlake.plans import checks, expenses, monitor, reports, silver
+from sellerlake.session import run_folder
 from sellerlake.sources import api
 from sellerlake.types import MONEY
 
@@ -148,9 +149,9 @@ def attribution_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def implied_unit_price(spark: SparkSession, folder: str) -> DataFrame:
     """Direct GMV per attributed unit beside the item's real prices."""
-    return reports.implied_unit_price(
-        T.ad_facts(spark, folder), T.order_items_silver(spark, folder), T.orders_silver(spark, folder)
-    )
+    latest = silver.latest_orders(_t(spark, folder, "order_detail_raw"))
+    items = silver.order_items_from_latest(latest, header=["order_status"])
+    return reports.implied_unit_price(T.ad_facts(spark, folder), items)
 
 
 def campaign_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +210,7 @@ def term_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest-volume terms of the newest snapshot."""
-    return reports.top_keywords(reports.term_volume(T.keywords_silver(spark, folder)))
+    return reports.top_keywords(reports.term_volume(T.newest_keywords(spark, folder)))
 
 
 def top_keywords_per_item(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +241,7 @@ def keyword_snapshot_compare(spark: SparkSession, folder: str) -> DataFrame:
 def item_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Items ever sold or advertised plus the active catalogue."""
     return reports.item_universe(
-        T.order_items_silver(spark, folder), T.campaign_settings_silver(spark, folder), T.keywords_silver(spark, folder)
+        T.order_items_silver(spark, folder), T.campaign_settings_silver(spark, folder), T.newest_keywords(spark, folder)
     )
 
 
@@ -319,15 +320,23 @@ def undocumented_columns(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.undocumented_columns(monitor.newest_columns(history), _t(spark, folder, "field_dictionary"))
 
 
+def _written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of the job and read back."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def check_report(spark: SparkSession, folder: str, report_tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Every data test of the daily run with its violation count and status.
 
     ``report_tables`` (keyed ``order_line_facts``, ``ad_facts``,
     ``keyword_trends``, ``operating_expenses``) lets the checks read report
-    tables already written instead of rebuilding them.
+    tables already written instead of rebuilding them. Without them, the order
+    lines, which three checks read, are built once and written.
     """
     t = report_tables or {
-        "order_line_facts": T.order_line_facts_unsorted(spark, folder),
+        "order_line_facts": _written(T.order_line_facts_unsorted(spark, folder), "check_report"),
         "ad_facts": T.ad_facts(spark, folder),
         "keyword_trends": T.keyword_trends(spark, folder),
         "operating_expenses": T.operating_expenses(spark, folder),
@@ -388,7 +397,7 @@ def silver_not_null_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_costs(spark: SparkSession, folder: str) -> DataFrame:
     """SKUs sold without a cost in force."""
-    return reports.missing_costs(T.order_line_facts(spark, folder), _t(spark, folder, "product_costs"))
+    return reports.missing_costs(T.order_line_facts_unsorted(spark, folder), _t(spark, folder, "product_costs"))
 
 
 def unsettled_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,11 @@ def keywords_silver(spark: SparkSession, folder: str) -> DataFrame:
     return silver.keywords(_t(spark, folder, "keyword_raw"))
 
 
+def newest_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """``keywords_silver`` of the newest snapshot only."""
+    return silver.newest_keywords(_t(spark, folder, "keyword_raw"))
+
+
 def first_per_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """First occurrence of each order within one extraction (load), in table order.
 
@@ -94,12 +99,13 @@ def order_line_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_line_facts_unsorted(spark: SparkSession, folder: str) -> DataFrame:
-    """``order_line_facts`` without the display sort, as input to further aggregation."""
+    """``order_line_facts`` without the display sort and ``customer_type``, as input to further aggregation."""
     return gold.order_line_facts(
         _t(spark, folder, "order_detail_raw"),
         _t(spark, folder, "escrow_raw"),
         _t(spark, folder, "product_costs"),
         sort=False,
+        customers=False,
     )
 
 

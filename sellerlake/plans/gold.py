@@ -90,6 +90,7 @@ def order_line_facts(
     channel: str = DEFAULT_CHANNEL,
     tax_rate: Decimal = DEFAULT_TAX_RATE,
     sort: bool = True,
+    customers: bool = True,
 ) -> DataFrame:
     """Each order line with cost at the time, margin, GMV, allocated payout and take rate.
 
@@ -97,16 +98,17 @@ def order_line_facts(
     within one order keeps only its first line (quantities are not summed).
     Unsettled lines and lines without a cost survive with NULLs. ``sort``
     orders the result by creation time, order number and SKU for display.
+    Without ``customers``, ``customer_type`` is left out, and with it the search
+    for each buyer's first order.
     """
     latest = silver.latest_orders(order_bronze)
     header = ["order_status", "create_time", "pay_time", "buyer_username"]
     lines = silver.order_items_from_latest(latest, header=header)
     lines = top_per_key(lines, ["order_sn", "item_id", "model_id"], [F.col("pos").asc()])
 
-    firsts = first_orders(silver.orders_from_latest(latest))
-    settled = settlement_per_order(escrow_bronze)
-
-    joined = lines.join(firsts, "order_sn", "left").join(settled, "order_sn", "left")
+    if customers:
+        lines = lines.join(first_orders(silver.orders_from_latest(latest)), "order_sn", "left")
+    joined = lines.join(settlement_per_order(escrow_bronze), "order_sn", "left")
     line = _matching_settlement_line(F.col("__settlement_items"), F.col("item_id"), F.col("model_id"))
     sl = silver.settlement_item_columns(
         line, only=("preco_desconto_linha", "cupom_vendedor", "cupom_shopee", "gmv_item")
@@ -131,10 +133,12 @@ def order_line_facts(
     cost = F.col("custo_unitario")
     gmv = F.col("gmv_item")
     factor = F.lit(Decimal(1) - tax_rate)
+    returning = F.when(F.col("buyer_username").isNotNull(), "Recorrente")
+    customer_type = [F.when(F.col("__first"), "Novo").otherwise(returning).alias("customer_type")] if customers else []
     out = costed.select(
         F.lit(channel).alias("canal"),
         "order_sn", "item_id", "model_id", "order_status", "create_time", "pay_time",
-        F.when(F.col("__first"), "Novo").when(F.col("buyer_username").isNotNull(), "Recorrente").alias("customer_type"),
+        *customer_type,
         "item_sku", "sku_custo", "item_name", "model_name", "quantity_purchased",
         "preco_tabela", "discounted_price",
         cost.alias("cmv_unitario"),

@@ -231,17 +231,18 @@ def attribution_audit(ads: DataFrame) -> DataFrame:
     )
 
 
-def implied_unit_price(ads: DataFrame, items: DataFrame, orders_df: DataFrame) -> DataFrame:
-    """Direct GMV per attributed unit per single-item campaign, beside the item's real prices."""
+def implied_unit_price(ads: DataFrame, items: DataFrame) -> DataFrame:
+    """Direct GMV per attributed unit per single-item campaign, beside the item's real prices.
+
+    ``items`` are order lines with their ``order_status``; those of cancelled orders are left out.
+    """
     camp = ads.filter(F.col("item_id").isNotNull()).groupBy("campaign_id").agg(
         F.max("item_id").alias("item_id"),
         F.sum("gmv_direto").alias("gmv_direto"),
         F.sum("valor_pedidos_diretos").alias("units"),
     )
-    not_cancelled = orders_df.filter(
-        F.col("order_status").isNull() | (F.col("order_status") != "CANCELLED")
-    ).select("order_sn")
-    sold = items.join(not_cancelled, "order_sn", "left_semi").groupBy("item_id").agg(
+    not_cancelled = F.col("order_status").isNull() | (F.col("order_status") != "CANCELLED")
+    sold = items.filter(F.col("order_sn").isNotNull() & not_cancelled).groupBy("item_id").agg(
         F.min("discounted_price").alias("min_price"),
         F.max("discounted_price").alias("max_price"),
         F.round(F.try_divide(F.sum("quantity_purchased").cast("decimal(28,2)"), F.count_distinct("order_sn").cast("decimal(28,2)")), 2).cast(MONEY).alias("units_per_order"),
@@ -316,15 +317,13 @@ def term_volume(keywords_df: DataFrame) -> DataFrame:
 
 
 def top_keywords(terms: DataFrame, k: int = 10, contains: str | None = None) -> DataFrame:
-    """The ``k`` highest-volume terms of the newest snapshot, optionally filtered case-blind."""
-    newest = terms.agg(F.max("data_snapshot").alias("__newest"))
-    at_newest = terms.join(F.broadcast(newest), terms["data_snapshot"] == newest["__newest"])  # one row
+    """The ``k`` highest-volume terms of one snapshot's terms, optionally filtered case-blind."""
     if contains is not None:
-        at_newest = at_newest.filter(F.lower(F.col("palavra")).contains(contains.lower()))
+        terms = terms.filter(F.lower(F.col("palavra")).contains(contains.lower()))
     w = Window.orderBy(F.col("volume_busca").desc_nulls_last(), F.col("palavra").asc())
     # A global rank: the top k rows per partition are kept before the single
     # ranking task, so only k rows per partition reach it.
-    return at_newest.select("palavra", "volume_busca").withColumn("rank", F.row_number().over(w)).filter(
+    return terms.select("palavra", "volume_busca").withColumn("rank", F.row_number().over(w)).filter(
         F.col("rank") <= k
     ).select("rank", "palavra", "volume_busca")
 
@@ -337,7 +336,10 @@ def top_keywords_per_item(trends: DataFrame, k: int = 5) -> DataFrame:
 
 
 def keyword_dropouts(keywords_df: DataFrame, cap: int = 50) -> DataFrame:
-    """Keywords absent from an item's next snapshot: 'lost' under the cap, 'inconclusive' at it."""
+    """Keywords absent from an item's next snapshot: 'lost' under the cap, 'inconclusive' at it.
+
+    A keyword is absent where the snapshot that it is next seen in is not the item's next one.
+    """
     snaps = keywords_df.groupBy("item_id", "data_snapshot").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("item_id").orderBy("data_snapshot")
     nxt = snaps.select(
@@ -345,11 +347,10 @@ def keyword_dropouts(keywords_df: DataFrame, cap: int = 50) -> DataFrame:
         F.lead("data_snapshot").over(w).alias("next_snapshot"),
         F.lead("n").over(w).alias("next_count"),
     ).filter(F.col("next_snapshot").isNotNull())
-    kw = keywords_df.select("item_id", "palavra", "data_snapshot")
-    cand = kw.join(nxt, ["item_id", "data_snapshot"])
-    later = kw.select("item_id", "palavra", F.col("data_snapshot").alias("next_snapshot"))
-    missing = cand.join(later, ["item_id", "palavra", "next_snapshot"], "left_anti")
-    return missing.select(
+    same_keyword = Window.partitionBy("item_id", "palavra").orderBy("data_snapshot")
+    seen = keywords_df.select("item_id", "palavra", "data_snapshot", F.lead("data_snapshot").over(same_keyword).alias("seen_next"))
+    present = F.col("palavra").isNotNull() & F.col("seen_next").eqNullSafe(F.col("next_snapshot"))
+    return seen.join(nxt, ["item_id", "data_snapshot"]).filter(~present).select(
         "item_id", "palavra", "data_snapshot", "next_snapshot", "next_count",
         F.when(F.col("next_count") >= cap, "inconclusive").otherwise("lost").alias("verdict"),
     )
@@ -373,12 +374,9 @@ def keyword_snapshot_compare(keywords_df: DataFrame, first, second) -> DataFrame
 
 # ------------------------------------------------------------ sets of ids
 
-def item_universe(items: DataFrame, settings: DataFrame, keywords_df: DataFrame) -> DataFrame:
-    """Distinct items ever sold or advertised plus the active catalogue, with where each comes from."""
-    newest = keywords_df.agg(F.max("data_snapshot").alias("__newest"))
-    catalog = keywords_df.join(F.broadcast(newest), keywords_df["data_snapshot"] == newest["__newest"]).filter(
-        F.col("no_catalogo")
-    ).select("item_id", F.lit(4).alias("bit"))
+def item_universe(items: DataFrame, settings: DataFrame, newest_keywords: DataFrame) -> DataFrame:
+    """Distinct items ever sold or advertised plus the newest snapshot's catalogue, with where each comes from."""
+    catalog = newest_keywords.filter(F.col("no_catalogo")).select("item_id", F.lit(4).alias("bit"))
     tagged = (
         items.select("item_id", F.lit(1).alias("bit"))
         .unionByName(settings.select("item_id", F.lit(2).alias("bit")))
@@ -467,12 +465,18 @@ def monthly_pnl(lines: DataFrame, shop: DataFrame, expenses: DataFrame, as_of=No
         end_month = local_month(instant(as_of), zone)
     else:
         end_month = month_of(date_literal(as_of))
-    months_seen = sales.select("month").unionByName(ads.select("month")).unionByName(exp.select("month"))
-    bounds = months_seen.agg(F.min("month").alias("first"))
-    calendar = bounds.select(
-        F.explode(F.sequence(F.col("first"), F.greatest(F.col("first"), end_month), F.expr("INTERVAL 1 MONTH"))).alias("month")
-    ).filter(F.col("month") <= end_month)
-    joined = calendar.join(sales, "month", "left").join(ads, "month", "left").join(exp, "month", "left")
+    sums = ["margin_raw", "missing_cost", "ad_spend", "expenses"]
+    stacked = sales.unionByName(ads, allowMissingColumns=True).unionByName(exp, allowMissingColumns=True)
+    # Each source has at most one row a month, so the maximum is its value.
+    monthly = stacked.filter(F.col("month") <= end_month).groupBy("month").agg(*(F.max(c).alias(c) for c in sums))
+    # Every month also stands for the months without data that follow it. This window sees one row a month.
+    following = F.coalesce(F.lead("month").over(Window.orderBy("month")), F.add_months(end_month, 1))
+    spans = monthly.withColumn("__until", F.add_months(following, -1))
+    calendar = spans.select(
+        F.explode(F.sequence("month", "__until", F.expr("INTERVAL 1 MONTH"))).alias("__month"), "month", *sums
+    )
+    own = F.col("__month") == F.col("month")
+    joined = calendar.select(F.col("__month").alias("month"), *(F.when(own, F.col(c)).alias(c) for c in sums))
     margin = F.when(F.col("missing_cost") > 0, F.lit(None)).otherwise(F.coalesce(F.col("margin_raw"), F.lit(0)))
     out = joined.select(
         "month",

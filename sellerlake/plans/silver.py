@@ -295,8 +295,20 @@ def keywords(bronze: DataFrame) -> DataFrame:
     The payload is typed first and deduplicated on its own fields: the joined
     bronze key is ignored because a keyword may contain the delimiter.
     """
-    typed = bronze.select(
-        *field_columns(parsed("raw_data"), KEYWORD_FIELDS), "raw_data", *VERSION
-    )
+    return _newest_keyword_rows(_typed_keywords(bronze))
+
+
+def newest_keywords(bronze: DataFrame) -> DataFrame:
+    """``keywords`` of the newest snapshot only; the rows of all others are dropped before any shuffle."""
+    typed = _typed_keywords(bronze)
+    newest = typed.agg(F.max("data_snapshot")).scalar()
+    return _newest_keyword_rows(typed.filter(F.col("data_snapshot") == newest))
+
+
+def _typed_keywords(bronze: DataFrame) -> DataFrame:
+    return bronze.select(*field_columns(parsed("raw_data"), KEYWORD_FIELDS), "raw_data", *VERSION)
+
+
+def _newest_keyword_rows(typed: DataFrame) -> DataFrame:
     latest = latest_per_key(typed, ["item_id", "palavra", "data_snapshot"])
     return latest.select(*[f[0] for f in KEYWORD_FIELDS], *VERSION)
