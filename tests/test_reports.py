@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
-from sellerlake.plans import reports
+from sellerlake.plans import checks, reports
 
 MONEY = "decimal(18,2)"
 
@@ -73,3 +73,19 @@ def test_control_periods_include_both_ends(spark):
     )
     got = {r["label"]: (r["actual"], r["gap"], r["matches"]) for r in reports.control_totals(shop, controls).collect()}
     assert got == {"a": (D(3), D("-0.01"), True), "b": (D(2), D(-1), False), "c": (D(0), D(0), True)}
+
+
+def test_sorted_reports_keep_their_order(spark):
+    first = lambda df: [r[0] for r in df.collect()]
+    lines = spark.createDataFrame(
+        [("b", noon(2)), ("c", noon(1)), ("a", noon(2)), ("d", None)], "order_sn string, loaded_at timestamp"
+    ).selectExpr("*", "1 item_id", "1 model_id", "'SHIPPED' order_status", "loaded_at create_time")
+    assert first(reports.stuck_orders(lines, as_of=noon(3))) == ["c", "a", "b", "d"]
+    days = spark.createDataFrame(
+        [(3, month(2), D(5)), (1, month(1), D(9)), (2, month(2), D(5)), (4, month(1), D(0))], f"campaign_id long, data date, gasto {MONEY}"
+    ).selectExpr("*", "'ad' nome_anuncio", "'auto' tipo_anuncio")
+    assert first(reports.spend_by_campaign(days)) == [1, 2, 3]
+    shop = spark.createDataFrame([(month(3), D(4)), (month(2), D(1)), (month(1), D(9))], f"data date, gasto {MONEY}")
+    assert first(checks.daily_spend_reconciliation(shop, days)) == [month(2), month(3)]
+    settings = days.selectExpr("campaign_id", "nome_anuncio", "case campaign_id when 4 then 1 when 1 then 2 else 3 end qtd_itens")
+    assert first(checks.single_item_check(settings)) == [2, 3, 1]
