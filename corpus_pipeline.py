@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deals the documents into 16 shards."""
-    return sharding.assign_shards(docs, 16)
+    """Deals the documents into 16 shards, each in training order."""
+    return sharding.assign_shards(docs, 16, as_written=True)
 
 
 STAGES = [

@@ -49,13 +49,27 @@ def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
 
 
-def running_total(df: DataFrame, group: list[str], amount: Column, order: list[Column], name: str) -> DataFrame:
+def with_file_rows(docs: DataFrame) -> DataFrame:
+    """``docs``, as read from Parquet files, with the place of each row in them: ``_part``, ``_file`` and ``_row``.
+
+    No two rows have the same place, and by these columns rows sort as they were written.
+    """
+    file = F.col("_metadata.file_name")
+    part = F.coalesce(F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long"), F.lit(0))
+    return docs.select("*", part.alias("_part"), file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
+def running_total(
+    df: DataFrame, group: list[str], amount: Column, order: list[Column], name: str, slices: Column | None = None
+) -> DataFrame:
     """Adds ``name``, the sum of ``amount`` over the rows before this one in its group.
 
-    The order is that of ``order`` within hash slices of its first column. A group is never sorted in one
-    task: each slice sums its own rows, and starts from the total of the slices before it.
+    The order is that of ``slices``, by default hash slices of the first column of ``order``, and that of ``order``
+    within them. A group is never sorted in one task: each slice sums its own rows, and starts from the total of
+    the slices before it.
     """
-    cut = df.withColumns({"_slice": F.pmod(F.xxhash64(order[0]), F.lit(SLICES)), "_amount": amount})
+    slices = F.pmod(F.xxhash64(order[0]), F.lit(SLICES)) if slices is None else slices
+    cut = df.withColumns({"_slice": slices, "_amount": amount})
     totals = cut.groupBy(*group, "_slice").agg(F.sum("_amount").alias("_sum"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(

@@ -13,7 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerlake.llm.common import running_total
+from sellerlake.llm.common import running_total, with_file_rows
+
+#: Rows of a file that are numbered in one go.
+BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -67,21 +70,26 @@ def place(key: Column, node: Node) -> Column:
     return target
 
 
-def assign_shards(docs: DataFrame, shards: int = 16, key: str = "doc_id") -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 16, key: str = "doc_id", as_written: bool = False) -> DataFrame:
     """``docs`` with its ``shard``, its ``slot`` there, counted from 0 without gaps, and ``grown_shard``.
 
     ``grown_shard`` is the shard the row would have with one shard more. The key alone decides, so repeated
-    keys, null keys among them, share a shard, each row in a slot of its own. Texts are not read; empty
-    tables give empty results. Columns of these names in ``docs`` are replaced.
+    keys, null keys among them, share a shard, each row in a slot of its own. Slots follow a hash of the key, or
+    with ``as_written`` the order of the rows in the Parquet files that ``docs`` was read from. Texts are not
+    read; empty tables give empty results. Columns of these names in ``docs`` are replaced.
     """
     root = tree(shards)
-    placed = docs.drop("shard", "slot", "grown_shard").withColumns(
+    placed = (with_file_rows(docs) if as_written else docs).drop("shard", "slot", "grown_shard").withColumns(
         {
             "shard": place(F.col(key), root).cast("int"),
             "grown_shard": place(F.col(key), grown(root, shards)).cast("int"),
         }
     )
-    return running_total(placed, ["shard"], F.lit(1).cast("long"), [F.col(key)], "slot")
+    one = F.lit(1).cast("long")
+    if not as_written:
+        return running_total(placed, ["shard"], one, [F.col(key)], "slot")
+    blocks = F.struct("_part", "_file", F.floor(F.col("_row") / BLOCK).alias("block"))
+    return running_total(placed, ["shard"], one, [F.col("_row")], "slot", blocks).drop("_part", "_file", "_row")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
