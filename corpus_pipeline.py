@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.llm import decontaminate, language, mixing, near_duplicates, sharding
-from sellerlake.llm.common import stored
+from sellerlake.llm.common import FILE_ROW, stored, with_file_rows
 from sellerlake.session import configure
 from sellerlake.sources.tables import table
 
@@ -24,20 +24,30 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    groups = near_duplicates.group(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(groups, F.col("doc_id") == F.col("_kept")).select(*docs.columns)
+    """Keeps one document of each group of near copies, and all documents without an id."""
+    kept = near_duplicates.group(docs).where("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"))
+    kept = stored(kept, "kept-ids")
+    once = docs.join(kept.where("n = 1"), "doc_id", "left_semi")
+    # Of rows that repeat an id, the first by their values stays.
+    repeated = docs.join(kept.where("n > 1"), "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return once.select(*docs.columns).unionByName(repeated.select("row.*")).unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that repeat a passage of a benchmark item."""
-    leaks = decontaminate.find_items(docs, table(spark, folder, "benchmark")).where(F.size("hits") > 0)
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # The text alone decides, so its hash stands for the id, which may be missing or repeated.
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = decontaminate.find_items(texts, table(spark, folder, "benchmark")).where(F.size("hits") > 0)
+    return docs.join(leaks.select(F.col("doc_id").alias("_leak")), F.xxhash64("text") == F.col("_leak"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Puts the documents in training order, each as often as its source's target takes it."""
-    return mixing.training_order(docs, mixing.curriculum(docs))
+    rows = with_file_rows(docs)
+    # Documents without an id take their turn by a hash of the text.
+    own = F.xxhash64("text").try_cast(docs.schema["doc_id"].dataType)
+    named = rows.withColumn("doc_id", F.coalesce("doc_id", own))
+    return mixing.training_order(rows, mixing.curriculum(named, key=FILE_ROW), key=FILE_ROW).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,6 +16,8 @@ SPACES = " \t\n\x0b\f\r"
 BROADCAST_BYTES = 256 << 20
 #: Slices that a group is cut into for running totals; each slice is one sort of its own.
 SLICES = 1024
+#: The columns of ``with_file_rows`` that tell rows apart.
+FILE_ROW = ("_file", "_row")
 
 
 def lower_ascii(text: Column) -> Column:

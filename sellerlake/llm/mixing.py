@@ -43,6 +43,7 @@ def curriculum(
     drifts: tuple[float, ...] = (0.5, 0.0, -0.5),
     share: float = 1.5,
     most: float = 2.0,
+    key: tuple[str, ...] = (),
 ) -> DataFrame:
     """The training plan: one row per document with the words taken from it and its training positions.
 
@@ -54,9 +55,10 @@ def curriculum(
     places in training (0 to 1) of the document's first and later readings, ordered by the first of them;
     documents that aren't taken have none and come last. The reading that meets the end of a source's target
     counts up to that end. Null and empty texts have no words and cost nothing. Repeated rows are planned
-    each on its own. An empty table gives an empty plan.
+    each on its own; columns named in ``key`` are returned too and tell them apart. An empty table gives an
+    empty plan.
     """
-    sized = docs.select("doc_id", "source", F.size(words(F.col("text"), f"[{SPACES}]+")).cast("long").alias("size"))
+    sized = docs.select(*key, "doc_id", "source", F.size(words(F.col("text"), f"[{SPACES}]+")).cast("long").alias("size"))
     by_name = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     pick = lambda values, at: F.element_at(F.array(*map(F.lit, values)), (at % len(values) + 1).cast("int"))
     sizes = (
@@ -78,7 +80,7 @@ def curriculum(
         F.array(*(F.when(s < F.col("target"), position(s / F.col("target"), F.col("drift"))) for s in starts))
     )
     return placed.select(
-        "doc_id", "source", "size", "source_size", "target", sum(taken[1:], taken[0]).alias("taken"), positions.alias("positions")
+        *key, "doc_id", "source", "size", "source_size", "target", sum(taken[1:], taken[0]).alias("taken"), positions.alias("positions")
     ).orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last())
 
 
@@ -92,10 +94,11 @@ def position(used: Column, drift: Column) -> Column:
     return F.when(F.abs(drift) < 1e-9, used).otherwise(F.abs((rise - root) / (2 * drift)))
 
 
-def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def training_order(docs: DataFrame, plan: DataFrame, key: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The documents as training reads them: a row for each reading in ``plan``, range-sorted by position.
 
-    ``docs`` must have unique ids. Documents are kept whole. The columns are those of ``docs``.
+    The columns ``key`` of both must be unique and without nulls. Documents are kept whole. The columns are those
+    of ``docs``.
     """
-    readings = plan.select(F.col("doc_id").alias("_id"), F.explode("positions").alias("_position"))
-    return docs.join(readings, F.col("doc_id") == F.col("_id")).orderBy("_position").select(*docs.columns)
+    readings = plan.select(*key, F.explode("positions").alias("_position"))
+    return docs.join(readings, list(key)).orderBy("_position").select(*docs.columns)

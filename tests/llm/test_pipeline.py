@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import pytest
+
 import corpus_pipeline
 from sellerlake.llm import mixing
 from sellerlake.llm.common import stored
@@ -28,3 +30,35 @@ def test_slots_follow_the_training_order(spark):
             at.append(positions[i][seen[i]])
             seen[i] += 1
         assert at == sorted(at)
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """A data folder with one benchmark item and documents without a language."""
+    path = str(tmp_path_factory.mktemp("data"))
+    spark.createDataFrame([(1, " ".join(prose(900, 12)))], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    rows = [(i, " ".join(prose(i, 20)), None, "a") for i in range(5)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{path}/documents.parquet")
+    return path
+
+
+def test_stages_keep_rows_without_an_id_and_do_not_multiply_repeated_ones(spark, folder):
+    a, b, c, d, leak = (" ".join(prose(i, 40)) for i in (1, 2, 3, 4, 5))
+    leak += " " + " ".join(prose(900, 12))
+    rows = [(1, a, "en", "x")] * 3 + [(2, a, "en", "x"), (3, b, None, None), (4, leak, "en", "x"), (4, c, "en", "x")]
+    rows += [(None, d, "en", "x")] * 2 + [(None, leak, None, None), (None, None, None, None), (5, None, "en", None)]
+    docs = stored(spark.createDataFrame(rows, SCHEMA), "test-documents")
+    same = lambda df: Counter(map(tuple, df.select(*docs.columns).collect()))
+
+    unique = same(corpus_pipeline.drop_near_duplicates(spark, docs, folder))
+    four = min(rows[5], rows[6])
+    assert unique == Counter([rows[0], rows[4], four, *rows[7:]])
+    clean = same(corpus_pipeline.drop_benchmark_leaks(spark, docs, folder))
+    assert clean == Counter(r for r in rows if r[1] != leak)
+
+    ordered = stored(corpus_pipeline.mix_sources(spark, docs, folder), "test-mix")
+    readings = mixing.curriculum(docs).select("positions").collect()
+    mixed = same(ordered)
+    assert sum(mixed.values()) == sum(len(r["positions"]) for r in readings)
+    assert all(n <= 2 * rows.count(r) for r, n in mixed.items()) and mixed[rows[7]] >= 2
+    assert same(corpus_pipeline.shard(spark, ordered, folder)) == mixed
