@@ -16,9 +16,12 @@ from sellerlake.sources.tables import table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without any letter, which have no language, and fills in languages that are missing."""
+    """Drops documents without any letter, which have no language, and fills in languages that are missing.
+
+    They stay missing if no document of the folder states one.
+    """
     found = language.identify(docs, language.train(table(spark, folder, "documents")))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(
+    return found.where(~F.col("lang_pred").eqNullSafe(language.UNDETERMINED)).select(
         *(F.coalesce("lang", "lang_pred").alias(c) if c == "lang" else F.col(c) for c in docs.columns)
     )
 

@@ -95,9 +95,11 @@ class Model:
     family: Choice
     within: dict[str, Choice]
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not LETTER.search(text) or not self.family.classes:
+    def predict(self, text: str | None) -> tuple[str | None, float]:
+        if not text or not LETTER.search(text):
             return UNDETERMINED, 0.0
+        if not self.family.classes:
+            return None, 0.0
         x = features(text.encode())
         family, sure = self.family.decide(x)
         language, also = self.within[family].decide(x)
@@ -107,15 +109,15 @@ class Model:
 def train(docs: DataFrame, per_language: int = 400) -> Model:
     """Learns from ``text`` and ``lang`` of at most ``per_language`` documents of each language.
 
-    The sample is drawn by a hash of the text. Rows without a language or text are passed over; with none left,
-    the model finds every text undetermined.
+    The sample is drawn by a hash of the text. Rows without a language (null or ``und``) or text are passed over;
+    with none left, the model knows no language.
     """
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = [features(t).tobytes() for t in batch.column("text").cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(x, pa.binary())], ["lang", "x"])
 
-    known = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("h"))
+    known = docs.where((F.col("lang") != UNDETERMINED) & F.col("text").isNotNull()).select("lang", "text", F.xxhash64("text").alias("h"))
     hashes = stored(known.select("lang", "h"), "text-hashes")
     # Hashes are spread evenly, so the lowest share of them holds enough: no language is ranked as a whole.
     share = hashes.groupBy("lang").agg((4.0 * per_language / F.approx_count_distinct("h")).alias("share"))
@@ -141,8 +143,8 @@ def train(docs: DataFrame, per_language: int = 400) -> Model:
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the whole text alone.
 
-    Null and empty texts and those without a letter are undetermined (``und``) with score 0. Columns of these
-    names in ``docs`` are replaced.
+    Null and empty texts and those without a letter are undetermined (``und``) with score 0. If the model knows no
+    language, ``lang_pred`` is null for all others. Columns of these names in ``docs`` are replaced.
     """
     docs = docs.drop("lang_pred", "score")
 

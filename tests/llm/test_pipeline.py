@@ -62,3 +62,10 @@ def test_stages_keep_rows_without_an_id_and_do_not_multiply_repeated_ones(spark,
     assert sum(mixed.values()) == sum(len(r["positions"]) for r in readings)
     assert all(n <= 2 * rows.count(r) for r, n in mixed.items()) and mixed[rows[7]] >= 2
     assert same(corpus_pipeline.shard(spark, ordered, folder)) == mixed
+
+
+def test_documents_stay_if_none_states_a_language(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    odd = spark.createDataFrame([(8, "1 2 3", None, "a"), (9, None, None, "a")], SCHEMA)
+    kept = corpus_pipeline.identify_languages(spark, docs.unionByName(odd), folder)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect()))
