@@ -1,6 +1,7 @@
 """Finding secrets such as access tokens in texts.
 
-Anything long enough that holds a digit is a candidate. A random forest then removes false positives such as
+Anything long enough that holds a digit is a candidate, and so is a shorter or punctuated value that a name such as
+password, key, secret or token is given. A random forest then removes false positives such as
 digests, ids and placeholders. It looks at the candidate's length, its character transitions, how much of it
 dictionary words cover, the path it was found in and the words beside it.
 """
@@ -14,7 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: At least 20 characters of the alphabets that tokens are written in, with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{20,}"
+LONG = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{20,}"
+#: At least 4 characters without spaces or quotes just after such a name and = or :, unless they hold a long one. Outside
+#: quotes, closing punctuation is not part of them.
+ASSIGNED = (
+    r"(?<=[=:>\"'`]|[=:>]\s|[=:>]\s\s)"
+    r"(?<=(?i:passw(?:or)?d|passphrase|pwd|secret|token|key|credentials?)[\"'`]?\s{0,2}(?:=>|:=|=|:)\s{0,2}[\"'`]?)"
+    rf"(?![=:>])(?![^\s\"'`]*?{LONG})"
+    r"(?:(?<=[\"'`])[^\s\"'`]{4,}(?=[\"'`])|[^\s\"'`]{3,}[^\s\"'`,;.)\]}>])"
+)
+CANDIDATE = f"{LONG}|{ASSIGNED}"
 #: Characters read on either side of a candidate.
 CONTEXT = 40
 #: Words that names and placeholders are made of, and keys are not.
@@ -25,9 +35,14 @@ DICTIONARY = (
     "product profile project public query release report request response sample search secret section server "
     "service session setting source staging storage system table template test text token update user value version your"
 ).split()
+#: Words that stand after a colon in prose.
+PROSE = (
+    "always answer because before between children country everything important information morning never nothing people "
+    "practice required river simple something string there whether winter without yellow"
+).split()
 NAMES_SECRET = r"(?i)(token|secret|passw|api.?key|access.?key|auth|bearer|credential|private)[^\n]{0,12}$"
 NAMES_OTHER = r"(?i)(sha\d*|md5|commit|hash|digest|checksum|uuid|revision|etag|build|order|example|image)[^\n]{0,12}$"
-FEATURES = ["length", "transitions", "vowel_turns", "distinct", "covered", "quiet_path", "named_secret", "named_other", "assigned"]
+FEATURES = ["length", "transitions", "vowel_turns", "distinct", "covered", "digits", "symbols", "quiet_path", "named_secret", "named_other", "assigned"]
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -41,6 +56,8 @@ def with_features(found: DataFrame) -> DataFrame:
             "vowel_turns": of(r"(?<=[aeiou])(?=[b-df-hj-np-tv-z])", low),
             "distinct": F.size(F.array_distinct(F.split("candidate", ""))) / size,
             "covered": 1 - F.length(F.regexp_replace(low, "|".join(DICTIONARY), "")) / size,
+            "digits": of("[0-9]", F.col("candidate")),
+            "symbols": of("[^A-Za-z0-9]", F.col("candidate")),
             "quiet_path": F.coalesce(F.col("path").rlike(r"(?i)test|example|sample|docs?/|\.lock$"), F.lit(False)).cast("double"),
             "named_secret": F.col("before").rlike(NAMES_SECRET).cast("double"),
             "named_other": F.col("before").rlike(NAMES_OTHER).cast("double"),
@@ -49,26 +66,39 @@ def with_features(found: DataFrame) -> DataFrame:
     )
 
 
-def labelled_findings(spark: SparkSession, rows: int = 2000) -> DataFrame:
+def labelled_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     """Findings with ``label`` 1 for secrets, made by rule for training: half tokens, half what is mistaken for them."""
     digest = lambda salt: F.sha2(F.concat("id", F.lit(salt)).cast("string"), 256)
     pick = lambda salt, *values: F.element_at(F.array(*map(F.lit, values)), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(values))) + 1).cast("int"))
     base64 = F.regexp_replace(F.base64(F.unhex(digest("b"))), "=+$", "")
     words = F.concat_ws("-", *(pick(f"w{i}", *DICTIONARY) for i in range(4)), F.pmod("id", F.lit(1000)).cast("string"))
     uuid = F.regexp_replace(F.substring(digest("u"), 1, 32), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
-    kind = F.pmod(F.col("id"), F.lit(8))
-    secret = kind < 4
+    letters = F.regexp_replace(F.base64(F.unhex(digest("s"))), "[^A-Za-z0-9]", "")
+    piece = lambda at, n: F.substring(letters, at, n)
+    mark = lambda salt: pick(salt, ".", "-", "!", "#", "@", "$", "_", "%")
+    # The second half of the kinds are values given to a name; only they themselves tell secrets from others.
+    kind = F.pmod(F.col("id"), F.lit(16))
+    secret, given = kind % 8 < 4, kind >= 8
     candidate = (
         F.when(kind == 0, F.substring(digest("h"), 1, 40)).when(kind == 1, base64)
         .when(kind == 2, F.upper(F.substring(digest("k"), 1, 32))).when(kind == 3, F.concat(F.lit("pk_"), F.substring(base64, 1, 24)))
         .when(kind == 4, F.substring(digest("c"), 1, 40)).when(kind == 5, uuid).when(kind == 6, words)
-        .otherwise(F.concat(pick("x", "your-", "example_", "sample-"), pick("y", "token", "secret", "key"), F.lit("-1234567890")))
+        .when(kind == 7, F.concat(pick("x", "your-", "example_", "sample-"), pick("y", "token", "secret", "key"), F.lit("-1234567890")))
+        .when(kind == 8, F.substring(letters, F.lit(1), pick("l", 8, 10, 12, 16, 18)))
+        .when(kind == 9, F.concat(piece(1, 3), mark("m1"), piece(4, 4), mark("m2"), piece(8, 4), mark("m3"), piece(12, 5), mark("m4"), piece(17, 4)))
+        .when(kind == 10, F.concat(F.initcap(pick("w", *DICTIONARY, *PROSE)), mark("m1"), piece(1, 4), F.pmod("id", F.lit(97)).cast("string")))
+        .when(kind == 11, F.concat(piece(1, 4), mark("m1"), piece(5, 5)))
+        .when(kind == 12, pick("w", *DICTIONARY, *PROSE))
+        .when(kind == 13, F.concat(pick("w1", *DICTIONARY, *PROSE), pick("j", ".", "_", "-", "/"), pick("w2", *DICTIONARY, *PROSE)))
+        .when(kind == 14, pick("h", "changeme", "********", "xxxxxxxx", "${TOKEN}", "<password>", "{{secret}}", "None", "null", "true", "os.environ", "12345"))
+        .otherwise(F.initcap(pick("w", *PROSE)))
     )
-    names = F.when(secret, pick("n", "token", "api_key", "secret", "password", "auth", "TOKEN", "access key")).otherwise(
+    names = F.when(secret | given, pick("n", "token", "api_key", "secret", "password", "auth", "TOKEN", "access key")).otherwise(
         pick("o", "commit", "sha256", "digest", "uuid", "image", "file", "order", "see")
     )
-    before = F.concat(pick("p", "the ", "and then ", "", "set "), names, pick("q", ' = "', ": ", "=", " ", " = '"))
-    path = F.when(secret, pick("r", "src/app", "deploy/env", "notes", "web")).otherwise(pick("s", "docs/api", "test/unit", "web", "notes"))
+    joint = F.when(given, pick("g", ' = "', ": ", "=", " = '")).otherwise(pick("q", ' = "', ": ", "=", " ", " = '"))
+    before = F.concat(pick("p", "the ", "and then ", "", "set "), names, joint)
+    path = F.when(secret | given, pick("r", "src/app", "deploy/env", "notes", "web")).otherwise(pick("s", "docs/api", "test/unit", "web", "notes"))
     return spark.range(rows).select(
         candidate.alias("candidate"), before.alias("before"), F.lit('"').alias("after"), path.alias("path"),
         secret.cast("double").alias("label"),
