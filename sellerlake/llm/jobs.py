@@ -6,10 +6,12 @@ reports their counts and a digest.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.llm import decontaminate, language, line_dedup, mixing, quality, secret_scan, sharding, url_filter
+from sellerlake.llm import byte_pairs, decontaminate, language, line_dedup, mixing, quality, secret_scan, sharding, url_filter
 from sellerlake.llm import near_duplicates as near
 from sellerlake.llm import repeated_passages as passages
 from sellerlake.session import configure
@@ -97,3 +99,13 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     model = secret_scan.train(secret_scan.labelled_findings(configure(spark)))
     found = secret_scan.find_secrets(_documents(spark, folder), model)
     return found.select("doc_id", "at", F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("secret_sha256"), "score")
+
+
+def token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens, counted and as a digest, and a digest of the bytes they decode to.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default that of the variable ``TOKENIZER_DIR``.
+    """
+    ranks = byte_pairs.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    decoded = byte_pairs.decode(byte_pairs.encode(_documents(spark, folder), ranks), ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
