@@ -61,6 +61,19 @@ def with_file_rows(docs: DataFrame) -> DataFrame:
     return docs.select("*", part.alias("_part"), file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
+def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` stored in ``order``, with the number of each row in it from 0 as ``name``.
+
+    Rows are sorted in ranges, each in a task of its own. Equal rows get different numbers. What is broadcast has a
+    row for each file written. ``df`` must not have the columns of ``with_file_rows``.
+    """
+    rows = with_file_rows(stored(df.orderBy(*order), "sorted"))
+    before = Window.orderBy("_part", "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("_part", "_file").agg(F.count("*").alias("_n"))
+    starts = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return rows.join(F.broadcast(starts), "_file").select(*df.columns, (F.col("_start") + F.col("_row")).alias(name))
+
+
 def running_total(
     df: DataFrame, group: list[str], amount: Column, order: list[Column], name: str, slices: Column | None = None
 ) -> DataFrame:

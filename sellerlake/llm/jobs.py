@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.llm import byte_pairs, decontaminate, language, line_dedup, mixing, quality, secret_scan, sharding, url_filter
+from sellerlake.llm import byte_pairs, conversations, decontaminate, language, line_dedup, mixing, quality, secret_scan, sharding, url_filter
 from sellerlake.llm import near_duplicates as near
 from sellerlake.llm import repeated_passages as passages
 from sellerlake.session import configure
@@ -109,3 +109,15 @@ def token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -
     ranks = byte_pairs.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     decoded = byte_pairs.decode(byte_pairs.encode(_documents(spark, folder), ranks), ranks)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Each conversation's faults, the cheapest edits that mend its order of roles, and a digest of what they leave.
+
+    A conversation of which nothing is left has the digest of an empty text.
+    """
+    report, repaired = conversations.repair(turns)
+    digests = conversations.digests(repaired).select(F.col("conv_id").alias("_id"), "sha256")
+    return report.join(digests, F.col("conv_id").eqNullSafe(F.col("_id")), "left").select(
+        *report.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
+    )
