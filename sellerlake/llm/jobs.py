@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.llm import byte_pairs, conversations, decontaminate, language, line_dedup, mixing, quality, secret_scan, sharding, url_filter
+from sellerlake.llm import byte_pairs, conversations, decontaminate, importance, language, line_dedup, mixing
+from sellerlake.llm import quality, secret_scan, sharding, url_filter
 from sellerlake.llm import near_duplicates as near
 from sellerlake.llm import repeated_passages as passages
 from sellerlake.session import configure
@@ -121,3 +122,8 @@ def conversation_repairs(turns: DataFrame) -> DataFrame:
     return report.join(digests, F.col("conv_id").eqNullSafe(F.col("_id")), "left").select(
         *report.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
     )
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return importance.resample(_documents(spark, folder), table(spark, folder, "benchmark"), percent=10)
