@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.dates import EXTRACTION_OFFSET, instant, midnight_at_offset
 from sellerlake.functions.json import json_value, parsed
+from sellerlake.operators.runs import missing_ranges
 
 
 def window_bounds(
@@ -72,3 +73,19 @@ def slice_date_ranges(ranges: DataFrame, max_days: int, start: str = "start", en
     starts = F.sequence(F.col(start), F.col(end), F.make_interval(days=F.lit(max_days)))
     out = valid.select("*", F.explode(starts).alias("slice_start"))
     return out.withColumn("slice_end", F.least(F.date_add("slice_start", max_days - 1), F.col(end)))
+
+
+def missing_day_slices(shop_days: DataFrame, campaign_days: DataFrame, campaign_periods: DataFrame, max_days: int) -> DataFrame:
+    """The days missing from the ad series, cut into windows short enough to fetch: ``campaign_id, inicio, fim, dias``.
+
+    The shop's series (``campaign_id`` NULL) is expected from its first day to its last, a campaign's over the days
+    of its row in ``campaign_periods`` (``campaign_id, start, end``).
+    """
+    shop = F.lit(None).cast("bigint").alias("campaign_id")
+    periods = campaign_periods.unionByName(shop_days.agg(F.min("data").alias("start"), F.max("data").alias("end")).select(shop, "start", "end"))
+    observed = campaign_days.select("campaign_id", "data").filter("campaign_id is not null").unionByName(shop_days.select(shop, "data"))
+    slices = slice_date_ranges(missing_ranges(periods, observed, "campaign_id", "data"), max_days)
+    return slices.select(
+        "campaign_id", F.col("slice_start").alias("inicio"), F.col("slice_end").alias("fim"),
+        (F.date_diff("slice_end", "slice_start") + 1).alias("dias"),
+    )

@@ -10,9 +10,10 @@ newest version must disappear.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sellerlake.functions.dates import EXTRACTION_OFFSET, local_date
 from sellerlake.functions.json import field_columns, json_array, json_text, json_value, parsed
 from sellerlake.operators.dedup import latest_per_key
 from sellerlake.operators.ordinal import ordinal_within
@@ -289,6 +290,20 @@ def campaign_settings(bronze: DataFrame) -> DataFrame:
     )
 
 
+def campaign_periods(bronze: DataFrame, newest: Column) -> DataFrame:
+    """First and last day of each campaign by its newest settings: ``campaign_id, start, end``.
+
+    Days are those of the fixed extraction offset. A campaign without an end, or with a later one, runs to ``newest``;
+    one without a start is left out.
+    """
+    v = parsed("raw_data")
+    day = lambda field: local_date(json_value(v, f"$.common_info.campaign_duration.{field}", "epoch"), EXTRACTION_OFFSET)
+    ends = json_value(v, "$.common_info.campaign_duration.end_time", "bigint") != 0
+    return latest_by_payload_key(bronze, CAMPAIGN_SETTING_FIELDS[:1]).select(
+        "campaign_id", day("start_time").alias("start"), F.least(F.when(ends, day("end_time")), newest).alias("end")
+    ).filter("campaign_id is not null and start is not null")
+
+
 def keywords(bronze: DataFrame) -> DataFrame:
     """Typed keyword suggestions, newest row per item, keyword and snapshot.
 

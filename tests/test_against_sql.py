@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from sellerlake.jobs import reports, runs, tables
+from sellerlake.jobs import history, reports, runs, tables
 from sellerlake.plans import sql
 from tests.compare import assert_same, duck
 
 JOBS = {}
-for module in (tables, reports, runs):
+for module in (tables, reports, runs, history):
     for name in sql.available():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
