@@ -96,6 +96,7 @@ def to_bronze(
     loaded_at: dt.datetime | Column,
     key_name: str,
     zero_is_missing: bool = True,
+    counts: str | None = None,
 ) -> BronzeBatch:
     """Wrap records as bronze envelopes, rejecting incomplete keys.
 
@@ -103,7 +104,8 @@ def to_bronze(
     missing, JSON null or empty text is incomplete; so is a numeric 0 when
     ``zero_is_missing`` (order and keyword loads; the ads load keeps 0).
     ``raw_data`` is the record re-encoded as JSON. One ``loaded_at`` stamps
-    the whole load.
+    the whole load. With ``counts``, Spark counts ``records`` and ``rejected``
+    while the accepted rows are written, as observed metrics of that name.
     """
     parts = [key_text(F.col("record"), f) for f in key_fields]
     bad = F.lit(False)
@@ -114,6 +116,8 @@ def to_bronze(
             bad = bad | p.isNull() | (p == "")
     stamp = loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at).cast("timestamp")
     tagged = records.select("*", bad.alias("__bad"), F.concat_ws("|", *parts).alias("__key"))
+    if counts:
+        tagged = tagged.observe(counts, F.count("*").alias("records"), F.count_if("__bad").alias("rejected"))
     accepted = tagged.filter(~F.col("__bad")).select(
         F.col("__key").alias(key_name),
         F.to_json(F.col("record")).alias("raw_data"),
@@ -140,14 +144,15 @@ def write_bronze(df: DataFrame, path: str, truncate: bool = False) -> WriteResul
     """
     spark = df.sparkSession
     if df.isEmpty():
-        return WriteResult(0, _count_or_zero(spark, path))
+        return WriteResult(0, count_rows(spark, path))
     obs = Observation("bronze_load")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     counted.write.mode("overwrite" if truncate else "append").partitionBy("extraction_date").parquet(path)
-    return WriteResult(int(obs.get["rows"]), _count_or_zero(spark, path))
+    return WriteResult(int(obs.get["rows"]), count_rows(spark, path))
 
 
-def _count_or_zero(spark: SparkSession, path: str) -> int:
+def count_rows(spark: SparkSession, path: str) -> int:
+    """The rows of a Parquet folder by its files' footers; 0 if there is none yet."""
     try:
         return spark.read.parquet(path).count()
     except AnalysisException:

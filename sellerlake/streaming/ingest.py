@@ -7,24 +7,32 @@ or a run with no new files, adds nothing. Every micro-batch is one load and
 gets one ``loaded_at`` (the batch's timestamp).
 
 ``latest_versions_stream`` keeps the newest version of each key while a
-bronze log is read as a stream. The state is dealt into buckets by key. Each
-micro-batch merges the buckets its keys fall in and writes only those, as a
-state version named after the batch id, so a retried batch overwrites its own
-version and applying a batch twice changes nothing.
-No watermark is used: a late or backfilled version is never dropped, it simply
-loses to a newer one.
+bronze log is read as a stream, in Spark's own state store. No watermark is
+used: a late or backfilled version is never dropped, it simply loses to a
+newer one. ``apply_late_updates`` does the same for one batch at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sellerlake.operators.dedup import latest_per_key
-from sellerlake.sources.files import DATED_FOLDERS, records_of_files, records_of_lines, to_bronze
+from sellerlake.sources.files import DATED_FOLDERS, count_rows, records_of_files, records_of_lines, to_bronze
+
+
+@dataclass
+class FileLoad:
+    """One load: records accepted and rejected, and the rows of the log after it."""
+
+    accepted: int
+    rejected: int
+    total: int
 
 
 def ingest_new_files(
@@ -37,7 +45,7 @@ def ingest_new_files(
     zero_is_missing: bool = True,
     max_files_per_trigger: int | None = None,
     dated_lines: bool = False,
-) -> None:
+) -> list[FileLoad]:
     """Append the records of landing files not loaded before to a bronze log, then stop.
 
     Files are ``*.json`` in the landing folder or, with ``dated_lines``, the
@@ -45,7 +53,9 @@ def ingest_new_files(
 
     Runs with ``availableNow``: everything that has arrived is processed in
     one or more micro-batches and the query ends. Records with an incomplete
-    key are left out of bronze.
+    key are left out of bronze. Returns what each micro-batch loaded, counted
+    while it ran, oldest first; Spark remembers the last hundred
+    (``spark.sql.streaming.numRecentProgressUpdates``).
     """
     reader = spark.readStream.format("text")
     if not dated_lines:
@@ -56,7 +66,7 @@ def ingest_new_files(
         records = records_of_lines(reader.load(f"{landing_folder.rstrip('/')}/{DATED_FOLDERS}"))
     else:
         records = records_of_files(reader.load(landing_folder))
-    batch = to_bronze(records, key_fields, F.current_timestamp(), key_name, zero_is_missing)
+    batch = to_bronze(records, key_fields, F.current_timestamp(), key_name, zero_is_missing, counts="landing")
     query = (
         batch.accepted.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -66,6 +76,13 @@ def ingest_new_files(
         .start(bronze_path)
     )
     query.awaitTermination()
+    counted = [p.observedMetrics["landing"] for p in query.recentProgress if p.numInputRows]
+    loads, total = [], count_rows(spark, bronze_path)
+    for row in reversed(counted):
+        accepted = row["records"] - row["rejected"]
+        loads.append(FileLoad(accepted, row["rejected"], total))
+        total -= accepted
+    return loads[::-1]
 
 
 def merge_latest(state: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,90 +95,50 @@ def merge_latest(state: DataFrame | None, batch: DataFrame, keys: Sequence[str])
     return latest_per_key(rows, list(keys))
 
 
-class VersionedState:
-    """A keyed state in ``buckets`` parts, under ``folder``.
+def apply_late_updates(state: DataFrame | None, batch: DataFrame, keys: Sequence[str], new_state_path: str) -> DataFrame:
+    """Merge a batch of versions into the current state and store the result as a new state in a folder of its own.
 
-    Each applied batch writes a version of the parts it changes; the state is
-    the newest version of every part. ``buckets`` must stay as it was when the
-    folder was first written.
+    The old state stays as it is, so a run that breaks off is simply repeated from it.
     """
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.buckets = buckets
-
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/v={version:012d}"
-
-    def versions(self) -> list[int]:
-        """Committed versions, oldest first (a version is committed once its success marker exists)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.folder)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
-        out = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def _parts(self, version: int) -> dict[int, str]:
-        """The buckets that a version holds, and their folders."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._path(version))
-        entries = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
-        names = [st.getPath().getName() for st in entries]
-        return {int(n.split("=")[1]): f"{self._path(version)}/{n}" for n in names if n.startswith("__bucket=")}
-
-    def read(self, before: int | None = None, only: Sequence[int] | None = None) -> DataFrame | None:
-        """The newest committed state (of versions below ``before``, of the buckets ``only``), or None."""
-        wanted, found = set(range(self.buckets) if only is None else only), {}
-        for version in reversed([v for v in self.versions() if before is None or v < before]):
-            found = {b: p for b, p in self._parts(version).items() if b in wanted} | found
-            if len(found) == len(wanted):
-                break
-        return self.spark.read.parquet(*found.values()) if found else None
-
-    def apply(self, batch: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
-        """Write version ``batch_id``: the buckets that ``batch`` falls in, merged with their state before it."""
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
-        touched = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]  # at most one row a bucket
-        if touched:
-            merged = merge_latest(self.read(before=batch_id, only=touched), batch, keys).withColumn("__bucket", bucket)
-            merged.hint("rebalance", "__bucket").write.mode("overwrite").partitionBy("__bucket").parquet(self._path(batch_id))
+    merged = merge_latest(state, batch, keys)
+    merged.write.parquet(new_state_path)
+    return batch.sparkSession.read.schema(merged.schema).parquet(new_state_path)
 
 
 def latest_versions_stream(
     spark: SparkSession,
     source_path: str,
     schema: StructType,
-    state_folder: str,
+    updates_path: str,
     checkpoint: str,
     keys: Sequence[str],
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read a Parquet bronze log as a stream, keep the newest version per key, return the final state."""
+    """Read a Parquet bronze log as a stream and keep the newest version of each key; returns them all.
+
+    The newest versions are the state of a streaming aggregation, kept in the checkpoint. Each micro-batch appends the
+    keys it was given, with their newest version, to ``updates_path``. A restart goes on where the last run stopped; a
+    micro-batch that is repeated only repeats rows, of which the newest counts.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_path)
-    state = VersionedState(spark, state_folder)
+    version = ["loaded_at", "extraction_date", "raw_data"]  # compared in this order, NULL lowest
+    newest = reader.parquet(source_path).groupBy(*keys).agg(F.max(F.struct(*version)).alias("newest"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        state.apply(batch, batch_id, keys)
+    def append(updates: DataFrame, batch_id: int) -> None:
+        updates.select(*keys, "newest.*").write.mode("append").parquet(updates_path)
 
     query = (
-        stream.writeStream.foreachBatch(apply)
+        newest.writeStream.outputMode("update").foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    final = state.read()
-    if final is None:
-        return spark.createDataFrame([], schema)
-    return final
+    columns = StructType([f for f in schema if f.name in (*keys, *version)])
+    try:
+        updates = spark.read.schema(columns).parquet(updates_path)
+    except AnalysisException:  # nothing has ever arrived
+        return spark.createDataFrame([], columns)
+    return latest_per_key(updates, list(keys))

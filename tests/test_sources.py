@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from pathlib import Path
 
 from sellerlake.sources import api, files
 from sellerlake.streaming import ingest
@@ -37,26 +36,45 @@ def test_saved_records_load_with_their_dates_and_rejects_are_reported(spark, tmp
 
 def test_dated_folders_stream_into_bronze_once(spark, tmp_path):
     landing, bronze, checkpoint = (str(tmp_path / n) for n in ("landing", "bronze", "checkpoint"))
+    run = lambda: ingest.ingest_new_files(spark, landing, bronze, checkpoint, ["order_sn"], "order_sn", dated_lines=True)
     files.write_landing(spark.createDataFrame(RECORDS, "raw_data string, extraction_date date"), landing)
-    for _ in range(2):
-        ingest.ingest_new_files(spark, landing, bronze, checkpoint, ["order_sn"], "order_sn", dated_lines=True)
-    assert keys(files.read_bronze(spark, bronze)) == WHOLE
-
-
-def test_a_batch_rewrites_only_the_state_it_touches(spark, tmp_path):
-    schema = "order_sn string, raw_data string, extraction_date date, loaded_at timestamp"
-    first = [(f"k{i}", "old", DAY, LOADED) for i in range(300)]
-    batch = spark.createDataFrame([("k7", "new", NEXT, LOADED + dt.timedelta(1)), ("k8", "late", DAY, None)], schema)
-    state = ingest.VersionedState(spark, str(tmp_path / "state"), buckets=16)
-    assert state.read() is None
-    state.apply(spark.createDataFrame(first, schema), 0, ["order_sn"])
-    for _ in range(2):
-        state.apply(batch, 1, ["order_sn"])
-        assert {r[0]: r[1] for r in state.read().select("order_sn", "raw_data").collect()} == {k: "old" for k, *_ in first} | {"k7": "new"}
-        assert state.read().count() == 300 and state.read().columns == batch.columns
-    state.apply(batch.limit(0), 2, ["order_sn"])
-    written = lambda version: len(list(Path(tmp_path, "state", f"v={version:012d}").glob("__bucket=*")))
-    assert written(0) == 16 and written(1) <= 2 and state.versions() == [0, 1]
+    assert run() == [ingest.FileLoad(accepted=4, rejected=4, total=4)]
+    assert run() == [] and keys(files.read_bronze(spark, bronze)) == WHOLE
+    later = [('{"order_sn":"Z"}', dt.date(2026, 1, 9)), ("{}", dt.date(2026, 1, 9))]
+    files.write_landing(spark.createDataFrame(later, "raw_data string, extraction_date date"), landing)
+    assert run() == [ingest.FileLoad(accepted=1, rejected=1, total=5)]
+
+
+VERSIONS = "order_sn string, raw_data string, extraction_date date, loaded_at timestamp"
+
+
+def test_the_newest_version_wins_in_any_order_and_after_a_restart(spark, tmp_path):
+    source, updates, checkpoint = (str(tmp_path / n) for n in ("source", "updates", "checkpoint"))
+    later = LOADED + dt.timedelta(1)
+    deliveries = [
+        [("a", "new", None, later), ("b", "undated", None, None), ("c", "x", DAY, LOADED)],
+        [("a", "late", NEXT, LOADED), ("b", "dated", None, LOADED), ("c", "w", DAY, LOADED), ("c", "y", None, LOADED)],
+        [],
+        [("a", "newer", DAY, later)],
+    ]
+    seen = []
+    for rows in deliveries:
+        spark.createDataFrame(rows, VERSIONS).write.mode("append").parquet(source)
+        schema = spark.read.parquet(source).schema
+        newest = ingest.latest_versions_stream(spark, source, schema, updates, checkpoint, ["order_sn"])
+        seen.append({r["order_sn"]: r["raw_data"] for r in newest.collect()})
+        assert newest.count() == 3
+    after = {"a": "new", "b": "dated", "c": "x"}
+    assert seen == [{"a": "new", "b": "undated", "c": "x"}, after, after, after | {"a": "newer"}]
+
+
+def test_a_repeated_batch_of_late_updates_changes_nothing(spark, tmp_path):
+    first = spark.createDataFrame([("a", "old", DAY, LOADED), ("b", "old", DAY, LOADED)], VERSIONS)
+    batch = spark.createDataFrame([("a", "new", NEXT, LOADED + dt.timedelta(1)), ("b", "late", DAY, None), ("c", "only", None, None)], VERSIONS)
+    state = ingest.apply_late_updates(None, first, ["order_sn"], str(tmp_path / "0"))
+    for path in ("1", "2"):
+        state = ingest.apply_late_updates(state, batch, ["order_sn"], str(tmp_path / path))
+        assert {r["order_sn"]: r["raw_data"] for r in state.collect()} == {"a": "new", "b": "old", "c": "only"}
 
 
 def responses(spark, endpoint, *bodies):
