@@ -426,13 +426,9 @@ def run_log_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_health_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """The day's health verdict from the snapshot history: the first failing class, or no row."""
+    """The health verdict from the snapshot history as it stands: the first failing class, or no row."""
     history = _t(spark, folder, "structure_history")
-    return monitor.health_verdict(
-        monitor.schema_regressions(history),
-        monitor.stale_or_empty_tables(history, as_of=history_as_of(spark, folder)),
-        monitor.undocumented_columns(monitor.newest_columns(history), _t(spark, folder, "field_dictionary")),
-    )
+    return monitor.judge(history, _t(spark, folder, "field_dictionary"), as_of=newest(history, "aferido_em"))
 
 
 # ------------------------------------------------------------- API responses

@@ -16,7 +16,7 @@ from sellerlake.functions.dates import instant
 from sellerlake.jobs import reports as R
 from sellerlake.jobs import tables as T
 from sellerlake.jobs.tables import _t
-from sellerlake.plans import expenses, monitor
+from sellerlake.plans import checks, expenses, monitor
 from sellerlake.plans.refresh import refresh_window as refresh_plan
 from sellerlake.session import run_folder
 from sellerlake.sources import catalog
@@ -57,7 +57,10 @@ def expense_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_report_tables(spark: SparkSession, folder: str, namespace: str = REPORT_NAMESPACE) -> dict[str, str]:
-    """Replace the four report tables of ``namespace`` with a fresh build; returns their catalog names."""
+    """Replace the four report tables of ``namespace`` with a fresh build; returns their catalog names.
+
+    Each table is replaced once it is written as a whole. A run that breaks off leaves the others as they were.
+    """
     catalog.ensure_namespace(spark, namespace, location=run_folder(spark, f"warehouse/{namespace}"))
     return {name: catalog.materialize(build(spark, folder), namespace, name) for name, build in REPORT_TABLES.items()}
 
@@ -73,26 +76,21 @@ def structure_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "structure_history")
     _t(spark, folder, "structure_history").write.parquet(path)
     write_report_tables(spark, folder)
-    return append_snapshot(spark, path)
-
-
-def append_snapshot(spark: SparkSession, history_path: str) -> DataFrame:
-    """Append today's structure of the report tables to the stored history; returns the new rows, read back."""
     now = dt.datetime.now(dt.timezone.utc)
-    catalog.structure_snapshot(spark, REPORT_NAMESPACE, now).write.mode("append").parquet(history_path)
-    return spark.read.parquet(history_path).filter(F.col("aferido_em") == instant(now))
+    catalog.structure_snapshot(spark, REPORT_NAMESPACE, now).write.mode("append").parquet(path)
+    return spark.read.parquet(path).filter(F.col("aferido_em") == instant(now))
 
 
-def monitor_tables(spark: SparkSession, folder: str, history_path: str, verdict_path: str) -> None:
-    """The monitor's daily run: store the snapshot, then the verdict (in a new folder), and raise if a fault is found."""
-    append_snapshot(spark, history_path)
+def monitor_tables(snapshot: DataFrame, history_path: str, dictionary: DataFrame, verdict_path: str) -> None:
+    """The monitor's daily run: append the day's structure snapshot, store the verdict, and raise if it names a fault.
+
+    The snapshot (see ``sources.catalog.structure_snapshot``) is kept whatever the verdict says. ``verdict_path`` must
+    be new.
+    """
+    spark = snapshot.sparkSession
+    snapshot.write.mode("append").parquet(history_path)
     history = spark.read.parquet(history_path)
-    verdict = monitor.health_verdict(
-        monitor.schema_regressions(history),
-        monitor.stale_or_empty_tables(history, as_of=R.newest(history, "aferido_em")),
-        monitor.undocumented_columns(monitor.newest_columns(history), _t(spark, folder, "field_dictionary")),
-    )
-    verdict.write.parquet(verdict_path)
+    monitor.judge(history, dictionary, as_of=R.newest(history, "aferido_em")).write.parquet(verdict_path)
     monitor.require_healthy(spark.read.parquet(verdict_path))
 
 
@@ -115,5 +113,9 @@ def daily_gold_build(spark: SparkSession, folder: str) -> DataFrame:
     silver = R.silver_not_null_checks(spark, folder).select(
         F.concat_ws(".", F.lit("not_null"), "tabela", "campo").alias("check"), F.col("nulos").alias("violations"), "status"
     )
-    report = R.check_report(spark, folder, report_tables=by_role).unionByName(silver)
+    required = checks.report_not_null_checks(*(by_role[role] for role in REPORT_ROLES)).select(
+        F.concat_ws(".", F.lit("not_null"), "table_name", "column_name").alias("check"), F.col("nulls").alias("violations"),
+        F.when(F.col("nulls") > 0, checks.ERROR).otherwise("pass").alias("status"),
+    )
+    report = R.check_report(spark, folder, report_tables=by_role).unionByName(silver).unionByName(required)
     return report.withColumn("documented_columns", F.lit(docs).cast("bigint"))

@@ -136,6 +136,13 @@ def health_verdict(regressions: DataFrame, stale_or_empty: DataFrame, undocument
     )
 
 
+def judge(history: DataFrame, dictionary: DataFrame, as_of=None) -> DataFrame:
+    """The health verdict of a snapshot history at ``as_of``."""
+    return health_verdict(
+        schema_regressions(history), stale_or_empty_tables(history, as_of=as_of), undocumented_columns(newest_columns(history), dictionary)
+    )
+
+
 class UnhealthyTables(RuntimeError):
     """Raised when the monitor's verdict names a failing class."""
 

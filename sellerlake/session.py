@@ -8,6 +8,9 @@ skewed sort-merge join partitions.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -20,46 +23,24 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shared_folder(spark: SparkSession) -> str | None:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``, if any.
-
-    Jobs that cut lineage or keep state write below it, so every executor (and
-    a replacement executor after a loss) can read what another one wrote.
-    """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf
-    try:
-        current = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        current = None
-    return current or None
-
-
 def work_folder(spark: SparkSession) -> str:
-    """A folder for files a job writes: the shared folder, or a fresh one in local mode.
+    """A folder for files a job writes: the one named by ``spark.checkpoint.dir``, or a fresh one in local mode.
 
-    On a cluster the folder must be shared (``spark.checkpoint.dir``), since
-    every executor writes below it; without one the job stops rather than
-    writing to one machine's disk. A local session without the setting gets a
-    new temporary folder, recorded as its checkpoint folder for later jobs.
+    Jobs that cut lineage or keep state write below it, so every executor, and
+    a replacement after a loss, can read what another one wrote. On a cluster
+    the setting is therefore needed; without it the job stops rather than
+    writing to one machine's disk. A local session without it gets a new
+    temporary folder as its checkpoint folder, which later jobs use too.
     """
-    shared = shared_folder(spark)
-    if shared:
-        return shared.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    import tempfile
-
-    folder = tempfile.mkdtemp(prefix="sellerlake-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        shared = tempfile.mkdtemp(prefix="sellerlake-")
+        spark.sparkContext.setCheckpointDir(shared)
+    return shared.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder ``<work folder>/<name>/<unique id>`` for one run of a job."""
-    import uuid
-
     return f"{work_folder(spark)}/{name}/{uuid.uuid4().hex}"

@@ -1,9 +1,12 @@
 """Publishing report tables to the catalog and reading back its metadata.
 
-Silver views are published as temporary views and report tables as managed
-tables replaced in full on every run, each layer in its own namespace. Every
-write also records its time as a table property, so a table's last write is
-known even when it has no rows (an empty table has no data file to date).
+Silver views are published as temporary views. A report table is a name in the
+catalog for the newest complete set of its files: every run writes the whole
+table to a folder of its own and then points the name at it in one catalog
+change. A reader sees the old table or the new one, and a run that breaks off
+leaves the old one in place. The time of the write is kept with the name, so it
+is known even when the table has no rows. Folders that no name points at any
+more are left for the storage's own retention rules to remove.
 
 Catalog metadata (tables, columns, comments) lives on the driver by nature;
 it is small and bounded by the number of columns, never by the data.
@@ -16,7 +19,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerlake.session import run_folder
+
 LAST_WRITE = "sellerlake.last_write"
+LOCATION = "sellerlake.location"
 
 
 def _quote(name: str) -> str:
@@ -34,16 +40,37 @@ def publish_view(df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
-def materialize(df: DataFrame, namespace: str, name: str, written_at: dt.datetime | None = None) -> str:
-    """Replace the table ``namespace.name`` with ``df`` and record the write time. Returns the table name."""
-    spark = df.sparkSession
+def _properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+
+def _publish(spark: SparkSession, namespace: str, name: str, path: str, written_at: str, comments: dict[str, str | None]) -> str:
+    """Point ``namespace.name`` at the Parquet folder ``path``, with a comment for each of its columns."""
+    text = lambda value: "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    columns = ", ".join(_quote(c) + (f" COMMENT {text(comment)}" if comment else "") for c, comment in comments.items())
     table = f"{_quote(namespace)}.{_quote(name)}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
-    when = (written_at or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LAST_WRITE}' = '{when.strftime('%Y-%m-%d %H:%M:%S.%f')}')")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {table} ({columns}) "
+        f"TBLPROPERTIES ({text(LAST_WRITE)} = {text(written_at)}, {text(LOCATION)} = {text(path)}) AS SELECT * FROM parquet.{_quote(path)}"
+    )
     return table
 
 
+def materialize(df: DataFrame, namespace: str, name: str, written_at: dt.datetime | None = None) -> str:
+    """Replace the report table ``namespace.name`` with ``df``, once it is written as a whole. Returns its full name.
+
+    Comments of columns that stay are kept.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, f"tables/{namespace}/{name}")
+    df.write.parquet(path)
+    known = {}
+    if spark.catalog.tableExists(f"{_quote(namespace)}.{_quote(name)}"):
+        known = {c.name: c.description for c in spark.catalog.listColumns(f"{_quote(namespace)}.{_quote(name)}")}
+    when = (written_at or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+    return _publish(spark, namespace, name, path, when, {c: known.get(c) for c in df.columns})
+
+
 def catalog_columns(spark: SparkSession, namespace: str) -> DataFrame:
     """One row per table and column of ``namespace``: ``table_name, column_name, comment``.
 
@@ -54,7 +81,7 @@ def catalog_columns(spark: SparkSession, namespace: str) -> DataFrame:
     for t in spark.catalog.listTables(namespace):
         if t.isTemporary:
             continue
-        for c in spark.catalog.listColumns(t.name, namespace):
+        for c in spark.catalog.listColumns(f"{_quote(namespace)}.{_quote(t.name)}"):
             rows.append((t.name, c.name, c.description))
     return spark.createDataFrame(rows, "table_name string, column_name string, comment string")
 
@@ -71,18 +98,18 @@ def persist_docs(spark: SparkSession, namespace: str, dictionary: DataFrame) ->
         F.col("tabela").alias("table_name"), F.col("campo").alias("column_name")
     ).agg(F.max("descricao").alias("descricao"))
     matched = cols.join(docs, ["table_name", "column_name"]).collect()  # at most one row per catalog column
+    found: dict[str, dict[str, str]] = {}
     for r in matched:
-        text = r["descricao"].replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"ALTER TABLE {_quote(namespace)}.{_quote(r['table_name'])} "
-            f"ALTER COLUMN {_quote(r['column_name'])} COMMENT '{text}'"
-        )
+        found.setdefault(r["table_name"], {})[r["column_name"]] = r["descricao"]
+    for name, comments in found.items():
+        table = f"{_quote(namespace)}.{_quote(name)}"
+        kept, now = _properties(spark, table), {c.name: c.description for c in spark.catalog.listColumns(table)}
+        _publish(spark, namespace, name, kept[LOCATION], kept[LAST_WRITE], now | comments)
     return len(matched)
 
 
 def _last_write(spark: SparkSession, table: str):
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    value = props.get(LAST_WRITE)
+    value = _properties(spark, table).get(LAST_WRITE)
     return dt.datetime.fromisoformat(value) if value else None
 
 

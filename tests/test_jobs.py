@@ -8,9 +8,14 @@ import time
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from sellerlake.jobs import reports as report_jobs
+from sellerlake.jobs import runs
 from sellerlake.plans import expenses, monitor, reports
+from sellerlake.session import run_folder
+from sellerlake.sources import catalog
 
 
 def test_a_valid_expense_sheet_comes_back_unchanged(spark, tmp_path):
@@ -56,3 +61,35 @@ def test_unsettled_orders_tells_missing_from_empty_payouts(spark):
     paid = spark.createDataFrame([("b", None), ("f", 0)], "order_sn string, escrow_amount int")
     got = {r["order_sn"]: (r["motivo"], r["dias"], r["atrasado"]) for r in reports.unsettled_orders(orders, paid, at).collect()}
     assert got == {"a": ("sem_repasse", 31, True), "b": ("sem_valor", 1, False), "d": ("sem_repasse", None, None)}
+
+
+def test_a_table_that_breaks_off_keeps_its_old_rows_and_comments(spark):
+    namespace = "replacement_test"
+    catalog.ensure_namespace(spark, namespace, location=run_folder(spark, "warehouse/test"))
+    name = catalog.materialize(spark.range(5).withColumn("a b", F.lit("x")), namespace, "t")
+    dictionary = spark.createDataFrame([("t", "a b", "it's \\ here"), ("t", "gone", "?"), ("u", "id", "?")], "tabela string, campo string, descricao string")
+    assert catalog.persist_docs(spark, namespace, dictionary) == 1
+    reader = spark.table(name)
+    with pytest.raises(PySparkException):
+        catalog.materialize(spark.range(100).withColumn("c", F.assert_true(F.col("id") < 50)), namespace, "t")
+    assert spark.table(name).count() == 5
+    written = dt.datetime(2026, 1, 2, 3, tzinfo=dt.timezone.utc)
+    catalog.materialize(spark.range(0).select(F.lit("y").alias("a b"), "id", F.lit(1).alias("new")), namespace, "t", written)
+    assert spark.table(name).columns == ["a b", "id", "new"] and reader.count() == 5
+    assert [tuple(r) for r in catalog.catalog_columns(spark, namespace).collect()] == [("t", "a b", "it's \\ here"), ("t", "id", None), ("t", "new", None)]
+    assert [tuple(r) for r in catalog.table_stats(spark, namespace).collect()] == [("t", 0, written.replace(tzinfo=None))]
+    snapshot = catalog.structure_snapshot(spark, namespace, written).first()
+    assert tuple(snapshot) == (written.replace(tzinfo=None), "t", 3, "a b,id,new", 0, written.replace(tzinfo=None))
+
+
+def test_the_monitor_keeps_the_snapshot_and_the_verdict_before_it_raises(spark, tmp_path):
+    history, at = str(tmp_path / "history"), dt.datetime(2026, 3, 2)
+    schema = "aferido_em timestamp, tabela string, colunas long, assinatura string, linhas long, ultima_escrita timestamp"
+    spark.createDataFrame([(at - dt.timedelta(1), "t", 2, "a,b", 5, at - dt.timedelta(1))], schema).write.parquet(history)
+    dictionary = spark.createDataFrame([("t", "a"), ("t", "b")], "tabela string, campo string")
+    runs.monitor_tables(spark.createDataFrame([(at, "t", 2, "a,b", 5, at)], schema), history, dictionary, str(tmp_path / "good"))
+    assert spark.read.parquet(str(tmp_path / "good")).count() == 0
+    with pytest.raises(monitor.UnhealthyTables, match="regression: t"):
+        later = at + dt.timedelta(1)
+        runs.monitor_tables(spark.createDataFrame([(later, "t", 1, "a", 5, later)], schema), history, dictionary, str(tmp_path / "bad"))
+    assert spark.read.parquet(history).count() == 3 and spark.read.parquet(str(tmp_path / "bad")).first()["class"] == "regression"
