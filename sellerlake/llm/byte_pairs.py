@@ -22,7 +22,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A single space between two words. The pattern always cuts before it, so long texts may be read in parts.
 EDGE = regex.compile(r"(?<=\S) (?=\S)")
 #: Characters or tokens handled by one query.
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 #: Encoded words that a task remembers; it starts anew beyond them.
 REMEMBERED = 1 << 19
 
