@@ -16,8 +16,9 @@ SPACES = " \t\n\x0b\f\r"
 BROADCAST_BYTES = 256 << 20
 #: Slices that a group is cut into for running totals; each slice is one sort of its own.
 SLICES = 1024
-#: The columns of ``with_file_rows`` that tell rows apart.
-FILE_ROW = ("_file", "_row")
+#: Columns of ``with_file_rows``, in the order that rows were written. The last two tell rows apart.
+FILE_PLACE = ("(part)", "(file)", "(row)")
+FILE_ROW = FILE_PLACE[1:]
 
 
 def lower_ascii(text: Column) -> Column:
@@ -52,26 +53,28 @@ def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
 
 
 def with_file_rows(docs: DataFrame) -> DataFrame:
-    """``docs``, as read from Parquet files, with the place of each row in them: ``_part``, ``_file`` and ``_row``.
+    """``docs``, as read from Parquet files, with the place of each row in them: ``FILE_PLACE``.
 
     No two rows have the same place, and by these columns rows sort as they were written.
     """
     file = F.col("_metadata.file_name")
     part = F.coalesce(F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long"), F.lit(0))
-    return docs.select("*", part.alias("_part"), file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    place = (part, file, F.col("_metadata.row_index"))
+    return docs.select("*", *(column.alias(name) for column, name in zip(place, FILE_PLACE)))
 
 
 def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """``df`` stored in ``order``, with the number of each row in it from 0 as ``name``.
 
     Rows are sorted in ranges, each in a task of its own. Equal rows get different numbers. What is broadcast has a
-    row for each file written. ``df`` must not have the columns of ``with_file_rows``.
+    row for each file written.
     """
+    part, file, row = FILE_PLACE
     rows = with_file_rows(stored(df.orderBy(*order), "sorted"))
-    before = Window.orderBy("_part", "_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = rows.groupBy("_part", "_file").agg(F.count("*").alias("_n"))
-    starts = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    return rows.join(F.broadcast(starts), "_file").select(*df.columns, (F.col("_start") + F.col("_row")).alias(name))
+    before = Window.orderBy(part, file).rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy(part, file).agg(F.count("*").alias("(n)"))
+    starts = files.select(file, F.coalesce(F.sum("(n)").over(before), F.lit(0)).alias("(start)"))
+    return rows.join(F.broadcast(starts), file).select(*df.columns, (F.col("(start)") + F.col(row)).alias(name))
 
 
 def running_total(
@@ -84,21 +87,21 @@ def running_total(
     the slices before it.
     """
     slices = F.pmod(F.xxhash64(order[0]), F.lit(SLICES)) if slices is None else slices
-    cut = df.withColumns({"_slice": slices, "_amount": amount})
-    totals = cut.groupBy(*group, "_slice").agg(F.sum("_amount").alias("_sum"))
-    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select(
-        *(F.col(g).alias(f"_{g}") for g in group),
-        F.col("_slice").alias("_at"),
-        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"),
+    groups, sorts = [f"group{i}" for i in range(len(group))], [f"order{i}" for i in range(len(order))]
+    # The columns of ``df`` are packed, so that none can clash with those added.
+    cut = df.select(
+        F.struct(*df.columns).alias("row"), slices.alias("slice"), amount.alias("amount"),
+        *(F.col(g).alias(name) for g, name in zip(group, groups)), *(o.alias(name) for o, name in zip(order, sorts)),
     )
-    within = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    same = F.col("_slice") == F.col("_at")
-    for g in group:
-        same &= F.col(g).eqNullSafe(F.col(f"_{g}"))
-    return (
-        cut.withColumn("_within", F.coalesce(F.sum("_amount").over(within), F.lit(0)))
-        .join(starts, same)
-        .withColumn(name, F.col("_start") + F.col("_within"))
-        .drop("_slice", "_amount", "_within", "_at", "_start", *(f"_{g}" for g in group))
+    totals = cut.groupBy(*groups, "slice").agg(F.sum("amount").alias("sum"))
+    earlier = Window.partitionBy(*groups).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(
+        *(F.col(g).alias(f"of_{g}") for g in groups), F.col("slice").alias("of_slice"),
+        F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("start"),
     )
+    within = Window.partitionBy(*groups, "slice").orderBy(*sorts).rowsBetween(Window.unboundedPreceding, -1)
+    same = F.col("slice") == F.col("of_slice")
+    for g in groups:
+        same &= F.col(g).eqNullSafe(F.col(f"of_{g}"))
+    summed = cut.withColumn("within", F.coalesce(F.sum("amount").over(within), F.lit(0))).join(starts, same)
+    return summed.select("row.*", (F.col("start") + F.col("within")).alias(name))

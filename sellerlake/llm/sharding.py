@@ -1,9 +1,9 @@
 """Placing documents in training shards through a tree of regions, racks and shards.
 
-A document descends the tree. At each node every child draws a number from a hash of the document's key and
-the child's name, scaled by the child's weight, and the smallest draw wins. A child's draw depends on nothing
-but its own weight, so a change of weights moves documents only into or out of the subtrees whose weights
-changed.
+Every shard draws a number from a hash of the document's key and the shard's name, scaled by the shard's weight. A rack's
+draw is the least of its shards' draws, and a region's the least of its racks'. That is distributed as one draw scaled
+by the sum of the weights below. A document descends the tree to the least draw at each level. A change of a
+shard's weight thus moves documents only into or out of that shard and the rack and region that hold it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerlake.llm.common import running_total, with_file_rows
+from sellerlake.llm.common import FILE_PLACE, running_total, with_file_rows
 
 #: Rows of a file that are numbered in one go.
 BLOCK = 4096
@@ -21,52 +21,38 @@ BLOCK = 4096
 
 @dataclass(frozen=True)
 class Node:
-    """A region, rack or shard. ``shard`` is set on leaves only, ``weight`` is the share of rows it should hold."""
+    """A region, a rack or a shard; only shards have a number and a weight, the share of rows they should hold."""
 
-    name: str
-    weight: float
     children: tuple[Node, ...] = ()
     shard: int | None = None
+    weight: float = 1.0
+
+    def shards(self) -> list[Node]:
+        return [self] if self.shard is not None else [shard for child in self.children for shard in child.shards()]
 
 
 def tree(shards: int, per_rack: int = 4, racks: int = 2) -> Node:
-    """A root over shards 0 to ``shards`` - 1 of weight 1, in regions of ``racks`` racks of ``per_rack`` shards."""
-    regions = []
-    for start in range(0, shards, per_rack * racks):
-        region = f"region{len(regions)}"
-        ids = range(start, min(shards, start + per_rack * racks))
-        leaves = [Node(f"shard{i}", 1.0, shard=i) for i in ids]
-        groups = [tuple(leaves[i : i + per_rack]) for i in range(0, len(leaves), per_rack)]
-        inner = tuple(Node(f"{region}/rack{i}", float(len(g)), g) for i, g in enumerate(groups))
-        regions.append(Node(region, float(len(leaves)), inner))
-    return Node("root", float(shards), tuple(regions))
-
-
-def grown(root: Node, shard: int) -> Node:
-    """``root`` with one more shard of weight 1 in a region of its own.
-
-    All other draws stay as they were, so rows move only into the new shard.
-    """
-    leaf = Node(f"shard{shard}", 1.0, shard=shard)
-    region = Node(f"region+{shard}", 1.0, (Node(f"region+{shard}/rack0", 1.0, (leaf,)),))
-    return Node(root.name, root.weight + 1.0, (*root.children, region))
+    """A root over shards 0 to ``shards`` - 1, in regions of ``racks`` racks of ``per_rack`` shards."""
+    leaves = [Node(shard=i) for i in range(shards)]
+    grouped = lambda nodes, n: [Node(tuple(nodes[i : i + n])) for i in range(0, len(nodes), n)]
+    return Node(tuple(grouped(grouped(leaves, per_rack), racks)))
+
+
+def draw(key: Column, shard: Node) -> Column:
+    """The shard's draw for a key: the least of several is one's own with a chance equal to its weight's share."""
+    # The top 53 bits of the hash as a number in (0, 1).
+    chance = (F.shiftrightunsigned(F.xxhash64(key, F.lit(f"shard{shard.shard}")), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    return -F.log(chance) / shard.weight
 
 
-def place(key: Column, node: Node) -> Column:
-    """The shard that ``key`` reaches from ``node``."""
+def place(draws: Column, node: Node) -> Column:
+    """The shard reached from ``node``; ``draws`` is the array of the draws of all shards by number."""
     if node.shard is not None:
         return F.lit(node.shard)
-    if len(node.children) == 1:
-        return place(key, node.children[0])
-    # The top 53 bits of the hash as a number in (0, 1); -ln(u) / weight is smallest with a chance equal to the weight's share.
-    draws = [
-        -F.log((F.shiftrightunsigned(F.xxhash64(key, F.lit(c.name)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))) / c.weight
-        for c in node.children
-    ]
-    least = F.least(*draws)
-    target = place(key, node.children[-1])
-    for draw, child in zip(reversed(draws[:-1]), reversed(node.children[:-1])):
-        target = F.when(draw == least, place(key, child)).otherwise(target)
+    least = lambda nodes: F.array_min(F.array(*(draws[s.shard] for n in nodes for s in n.shards())))
+    target = place(draws, node.children[-1])
+    for child in reversed(node.children[:-1]):
+        target = F.when(least([child]) == least(node.children), place(draws, child)).otherwise(target)
     return target
 
 
@@ -78,18 +64,19 @@ def assign_shards(docs: DataFrame, shards: int = 16, key: str = "doc_id", as_wri
     with ``as_written`` the order of the rows in the Parquet files that ``docs`` was read from. Texts are not
     read; empty tables give empty results. Columns of these names in ``docs`` are replaced.
     """
-    root = tree(shards)
-    placed = (with_file_rows(docs) if as_written else docs).drop("shard", "slot", "grown_shard").withColumns(
-        {
-            "shard": place(F.col(key), root).cast("int"),
-            "grown_shard": place(F.col(key), grown(root, shards)).cast("int"),
-        }
+    rows = with_file_rows(docs) if as_written else docs
+    kept = [c for c in rows.columns if c not in ("shard", "slot", "grown_shard")]
+    drawn = rows.select(*kept, F.array(*(draw(F.col(key), shard) for shard in tree(shards + 1).shards())).alias("(draws)"))
+    placed = drawn.select(
+        *kept, place(F.col("(draws)"), tree(shards)).cast("int").alias("shard"),
+        place(F.col("(draws)"), tree(shards + 1)).cast("int").alias("grown_shard"),
     )
     one = F.lit(1).cast("long")
     if not as_written:
         return running_total(placed, ["shard"], one, [F.col(key)], "slot")
-    blocks = F.struct("_part", "_file", F.floor(F.col("_row") / BLOCK).alias("block"))
-    return running_total(placed, ["shard"], one, [F.col("_row")], "slot", blocks).drop("_part", "_file", "_row")
+    part, file, row = FILE_PLACE
+    blocks = F.struct(part, file, F.floor(F.col(row) / BLOCK))
+    return running_total(placed, ["shard"], one, [F.col(row)], "slot", blocks).drop(*FILE_PLACE)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
