@@ -25,7 +25,7 @@ def lines_of(text: Column) -> Column:
 class LineRuns:
     """Document counts of line keys, in sorted runs. ``common`` holds the keys that reached ``documents``."""
 
-    def __init__(self, documents: int, fan_out: int = 4) -> None:
+    def __init__(self, documents: int, fan_out: int = 2) -> None:
         self.documents, self.fan_out = documents, fan_out
         self.levels: list[list[DataFrame]] = [[]]
         self.common: DataFrame | None = None
@@ -74,7 +74,7 @@ def drop_common_lines(docs: DataFrame, documents: int = 10, batches: int = 4) ->
     runs = LineRuns(documents)
     for batch in range(batches):
         part = lines.where(F.col("batch") == batch)
-        runs.add(part.select(*KEY, F.coalesce("doc_id", "text_hash").alias("doc_id")))
+        runs.add(part.select(*KEY, F.coalesce(F.col("doc_id").cast("string"), F.col("text_hash").cast("string")).alias("doc_id")))
     runs.compact(len(runs.levels) - 1)
     common = broadcast_if_small(stored(runs.common, "common-lines"), 96)
     drops = (
