@@ -3,7 +3,7 @@
 A passage is ``LENGTH`` or more words. Short anchors are hashed only at positions whose remainder by ``PERIOD``
 lies in a difference cover: for any two positions there is a shift under ``PERIOD`` that brings both onto the
 cover. Two copies of a passage therefore share an aligned anchor wherever they stand. Around repeated anchors the
-match is extended to whole windows, which are confirmed by a hash of all their words.
+match is extended to whole windows, which are confirmed by two hashes of all their words.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerlake.llm.common import broadcast_if_small, stored
-from sellerlake.llm.text_hash import split_words, windows
+from sellerlake.llm.text_hash import mixed, split_words, windows
 
 PERIOD = 21
 #: Every remainder modulo 21 but 0 is a difference of two of these in exactly one way.
@@ -27,17 +27,17 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
 
 
-def _flat(rows: list, at: list[np.ndarray], hashes: list[np.ndarray]) -> pa.RecordBatch:
-    """One record for each position and hash of each row."""
+def _flat(rows: list, at: list[np.ndarray], **hashes: list[np.ndarray]) -> pa.RecordBatch:
+    """One record for each position of each row, with its hashes."""
     ids = np.repeat(np.array(rows, dtype=np.int64), [len(a) for a in at])
     none = np.zeros(0, dtype=np.int64)
     return pa.RecordBatch.from_arrays(
         [
             pa.array(ids),
             pa.array(np.concatenate([none, *at]).astype(np.int32)),
-            pa.array(np.concatenate([none.view(np.uint64), *hashes]).view(np.int64)),
+            *(pa.array(np.concatenate([none.view(np.uint64), *found]).view(np.int64)) for found in hashes.values()),
         ],
-        ["row", "at", "hash"],
+        ["row", "at", *hashes],
     )
 
 
@@ -69,17 +69,18 @@ def remove_repeated(docs: DataFrame, length: int = 35) -> DataFrame:
                 on = np.flatnonzero(COVER[np.arange(len(found)) % PERIOD])
                 at.append(on)
                 hashes.append(found[on])
-            yield _flat(batch.column("row").to_pylist(), at, hashes)
+            yield _flat(batch.column("row").to_pylist(), at, hash=hashes)
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, hashes = [], []
+            at, hashes, checks = [], [], []
             for text, marks in zip(_texts(batch), batch.column("marks")):
                 words = split_words(text)[2]
                 starts = _candidates(marks.values.to_numpy(), len(words), length)
                 at.append(starts)
                 hashes.append(windows(words, length)[starts])
-            yield _flat(batch.column("row").to_pylist(), at, hashes)
+                checks.append(windows(mixed(words), length)[starts])
+            yield _flat(batch.column("row").to_pylist(), at, hash=hashes, check=checks)
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,8 +114,8 @@ def remove_repeated(docs: DataFrame, length: int = 35) -> DataFrame:
     # Few candidates turn out to be single. A count of one comes with the window's own place, so no join is needed.
     single = (
         rows.select("row", "text").join(marks, "row")
-        .mapInArrow(extended, "row long, at int, hash long")
-        .groupBy("hash").agg(F.count("*").alias("n"), F.min("row").alias("row"), F.min("at").alias("at")).where("n = 1")
+        .mapInArrow(extended, "row long, at int, hash long, check long")
+        .groupBy("hash", "check").agg(F.count("*").alias("n"), F.min("row").alias("row"), F.min("at").alias("at")).where("n = 1")
         .groupBy("row").agg(F.collect_list("at").alias("single"))
     )
     kind = docs.schema["doc_id"].dataType.simpleString()
