@@ -6,7 +6,6 @@ three bytes. Closely related languages are thus told apart by machines that have
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -28,7 +27,6 @@ FAMILIES = {
     "slavic": ("bg", "cs", "pl", "ru", "sk", "uk"),
 }
 BITS = 12
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def family_of(language: str) -> str:
@@ -96,7 +94,7 @@ class Model:
     within: dict[str, Choice]
 
     def predict(self, text: str | None) -> tuple[str | None, float]:
-        if not text or not LETTER.search(text):
+        if not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0
         if not self.family.classes:
             return None, 0.0
