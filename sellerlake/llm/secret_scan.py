@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerlake.session import run_folder
+
 #: At least 20 characters of the alphabets that tokens are written in, with a digit.
 LONG = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{20,}"
 #: At least 4 characters without spaces or quotes just after such a name and = or :, unless they hold a long one. Outside
@@ -106,9 +108,14 @@ def labelled_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
 
 
 def train(labelled: DataFrame, trees: int = 30, depth: int = 6) -> RandomForestClassificationModel:
-    """A random forest over labelled findings; the table is small and kept in one partition."""
+    """A random forest over labelled findings; the table is small and kept in one partition.
+
+    The forest is stored and read back, so that nothing of its training travels with it to the executors.
+    """
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(labelled.coalesce(1)))
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1).fit(rows.select("features", "label"))
+    path = run_folder(labelled.sparkSession, "secret-forest")
+    RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1).fit(rows.select("features", "label")).save(path)
+    return RandomForestClassificationModel.load(path)
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
