@@ -81,7 +81,7 @@ def curriculum(
     )
     return placed.select(
         *key, "doc_id", "source", "size", "source_size", "target", sum(taken[1:], taken[0]).alias("taken"), positions.alias("positions")
-    ).orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last())
+    ).orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), F.xxhash64("doc_id"))
 
 
 def position(used: Column, drift: Column) -> Column:
