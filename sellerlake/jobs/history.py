@@ -47,3 +47,8 @@ def slice_date_ranges(spark: SparkSession, folder: str) -> DataFrame:
     shop, campaigns = T.shop_ads_daily_silver(spark, folder), T.campaign_ads_daily_silver(spark, folder)
     periods = silver.campaign_periods(_t(spark, folder, "ads_campaign_setting_raw"), newest=campaigns.agg(F.max("data")).scalar())
     return refresh.missing_day_slices(shop, campaigns, periods, max_days=30)
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's figures have moved since it closed."""
+    return history.month_close_restatement(_t(spark, folder, "order_detail_raw"), _t(spark, folder, "escrow_raw"))

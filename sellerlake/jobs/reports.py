@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sellerlake.functions.dates import EPOCH
 from sellerlake.jobs import tables as T
 from sellerlake.jobs.tables import _t
-from sellerlake.plans import checks, expenses, monitor, reports, silver
+from sellerlake.plans import checks, demand, expenses, monitor, reports, silver
 from sellerlake.session import run_folder
 from sellerlake.sources import api
 from sellerlake.types import MONEY
@@ -218,6 +218,28 @@ def top_keywords_per_item(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_keywords_per_item(T.keyword_trends(spark, folder))
 
 
+def _dated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with their order's status and creation time."""
+    latest = silver.latest_orders(_t(spark, folder, "order_detail_raw"))
+    return silver.order_items_from_latest(latest, header=["order_status", "create_time"])
+
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Items that buyers order together; the orders' items are read once and written."""
+    return demand.items_bought_together(_written(demand.baskets(_dated_lines(spark, folder)), "items_bought_together"))
+
+
+def search_demand_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Search volume of every term beside its items' sales in the same 30 days."""
+    keywords = T.keywords_silver(spark, folder)
+    return demand.search_demand_vs_sales(keywords, reports.term_volume(keywords), _dated_lines(spark, folder))
+
+
+def ad_credit_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Units claimed by ads beside units sold in the days after the click."""
+    return demand.ad_credit_vs_sales(T.ad_facts(spark, folder), _dated_lines(spark, folder))
+
+
 def keyword_dropouts(spark: SparkSession, folder: str) -> DataFrame:
     """Keywords missing from an item's next snapshot, lost or inconclusive."""
     return reports.keyword_dropouts(T.keywords_silver(spark, folder))

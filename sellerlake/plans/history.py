@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlake.functions.dates import BUSINESS_ZONE, local_date, local_month
-from sellerlake.functions.json import json_text, json_value, parsed
+from sellerlake.functions.json import json_array, json_text, json_value, parsed
 from sellerlake.operators.asof import asof_join
 from sellerlake.operators.dedup import latest_per_key, newest_version_first
 from sellerlake.operators.runs import value_runs
+from sellerlake.plans import silver
 
 
 def oldest_version_first() -> list[Column]:
@@ -131,3 +132,41 @@ def superseded_orders(order_bronze: DataFrame) -> DataFrame:
         "order_sn", "order_status", "atualizado_em", "status_novo", "atualizado_em_novo", "lido_em",
         (~F.col("order_status").eqNullSafe(F.col("status_novo"))).alias("muda_status"),
     )
+
+
+def _standing(order_log: DataFrame, escrow_log: DataFrame) -> DataFrame:
+    """Orders of a log that are not cancelled, with the GMV and payout of their newest settlement."""
+    orders = latest_per_key(order_log, ["order_sn"]).select("order_sn", _status()).filter("order_status <> 'CANCELLED'")
+    settled = silver.latest_settlements(escrow_log)
+    items = F.transform(
+        json_array(F.col("v"), "$.order_income.items"), lambda item: silver.settlement_item_columns(item, only=("gmv_item",))[0]
+    )
+    paid = settled.select(
+        F.col("order_sn").alias("__sn"), json_value(F.col("v"), "$.order_income.escrow_amount", "money").alias("repasse"),
+        F.aggregate(items, F.lit(0).cast("decimal(28,2)"), lambda a, b: (a + F.coalesce(b, F.lit(0))).cast("decimal(28,2)")).alias("gmv"),
+    )
+    return orders.join(paid, F.col("order_sn") == F.col("__sn"), "left").select("order_sn", "gmv", "repasse")
+
+
+def month_close_restatement(order_bronze: DataFrame, escrow_bronze: DataFrame) -> DataFrame:
+    """Orders, GMV and payout of every month as known when it closed (``_fechamento``) and now (``_atual``).
+
+    A month closes at its end in the business zone. What was loaded later is left out of its first figures.
+    """
+    created = json_value(parsed("raw_data"), "$.create_time", "epoch")
+    months = latest_per_key(order_bronze, ["order_sn"]).select(
+        F.col("order_sn").alias("__order"), local_month(created).alias("mes")
+    ).filter("mes is not null")
+    closes = F.to_utc_timestamp(F.add_months("mes", 1).cast("timestamp"), BUSINESS_ZONE)
+    at_close = lambda log: log.join(
+        months.select("__order", closes.alias("__closes")), (F.col("order_sn") == F.col("__order")) & (F.col("loaded_at") < F.col("__closes"))
+    ).select(*log.columns)
+    result = months
+    for name, state in (("fechamento", _standing(at_close(order_bronze), at_close(escrow_bronze))), ("atual", _standing(order_bronze, escrow_bronze))):
+        named = state.select(F.col("order_sn").alias(f"__{name}"), F.col("gmv").alias(f"gmv_{name}"), F.col("repasse").alias(f"repasse_{name}"))
+        result = result.join(named, F.col("__order") == F.col(f"__{name}"), "left")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c)
+    return result.groupBy("mes").agg(*(
+        column for name in ("fechamento", "atual")
+        for column in (F.count(f"__{name}").alias(f"pedidos_{name}"), total(f"gmv_{name}"), total(f"repasse_{name}"))
+    ))
