@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sellerlake.functions.dates import EPOCH
 from sellerlake.jobs import tables as T
 from sellerlake.jobs.tables import _t
-from sellerlake.plans import checks, demand, expenses, monitor, reports, silver
+from sellerlake.plans import checks, demand, expenses, gold, monitor, reports, silver
 from sellerlake.session import run_folder
 from sellerlake.sources import api
 from sellerlake.types import MONEY
@@ -354,23 +354,28 @@ def check_report(spark: SparkSession, folder: str, report_tables: dict[str, Data
 
     ``report_tables`` (keyed ``order_line_facts``, ``ad_facts``,
     ``keyword_trends``, ``operating_expenses``) lets the checks read report
-    tables already written instead of rebuilding them. Without them, the order
-    lines, which three checks read, are built once and written.
+    tables already written instead of rebuilding them. Views that several
+    checks read are built once and written.
     """
+    shop, campaigns, settings, keywords = (
+        _written(view(spark, folder), "check_report")
+        for view in (T.shop_ads_daily_silver, T.campaign_ads_daily_silver, T.campaign_settings_silver, T.keywords_silver)
+    )
     t = report_tables or {
         "order_line_facts": _written(T.order_line_facts_unsorted(spark, folder), "check_report"),
-        "ad_facts": T.ad_facts(spark, folder),
-        "keyword_trends": T.keyword_trends(spark, folder),
+        "ad_facts": gold.ad_facts(campaigns, settings),
+        "keyword_trends": gold.keyword_trends(keywords),
         "operating_expenses": T.operating_expenses(spark, folder),
     }
     lines = t["order_line_facts"]
     return checks.check_report(
         errors={
-            "unique_checks": unique_checks(spark, folder),
+            "unique_checks": checks.unique_checks(T.orders_silver(spark, folder), T.settlements_silver(spark, folder), shop),
             "grain_checks": checks.grain_checks(t),
-            "single_item_check": single_item_check(spark, folder),
-            "daily_spend_reconciliation": daily_spend_reconciliation(spark, folder),
-            "keyword_freshness": keyword_freshness(spark, folder),
+            "single_item_check": checks.single_item_check(settings),
+            "daily_spend_reconciliation": checks.daily_spend_reconciliation(shop, campaigns),
+            # The newest load is always among the newest versions.
+            "keyword_freshness": checks.keyword_freshness(keywords, as_of=newest(keywords, "loaded_at")),
             "undocumented_columns": undocumented_columns(spark, folder),
             "media_double_count": media_double_count(spark, folder),
         },
