@@ -29,16 +29,10 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
 
 def _flat(rows: list, at: list[np.ndarray], **hashes: list[np.ndarray]) -> pa.RecordBatch:
     """One record for each position of each row, with its hashes."""
+    joined = lambda parts, kind: pa.array(np.concatenate([np.zeros(0, dtype=kind), *parts]).astype(kind))
     ids = np.repeat(np.array(rows, dtype=np.int64), [len(a) for a in at])
-    none = np.zeros(0, dtype=np.int64)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(ids),
-            pa.array(np.concatenate([none, *at]).astype(np.int32)),
-            *(pa.array(np.concatenate([none.view(np.uint64), *found]).view(np.int64)) for found in hashes.values()),
-        ],
-        ["row", "at", *hashes],
-    )
+    columns = [joined(parts, f"i{parts[0].itemsize}" if parts else "i8") for parts in hashes.values()]
+    return pa.RecordBatch.from_arrays([pa.array(ids), joined(at, "i4"), *columns], ["row", "at", *hashes])
 
 
 def _candidates(marks: np.ndarray, n_words: int, length: int) -> np.ndarray:
@@ -68,7 +62,7 @@ def remove_repeated(docs: DataFrame, length: int = 35) -> DataFrame:
                 found = windows(words, anchor) if len(words) >= length else words[:0]
                 on = np.flatnonzero(COVER[np.arange(len(found)) % PERIOD])
                 at.append(on)
-                hashes.append(found[on])
+                hashes.append(found[on].view(np.int64))
             yield _flat(batch.column("row").to_pylist(), at, hash=hashes)
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,8 +72,8 @@ def remove_repeated(docs: DataFrame, length: int = 35) -> DataFrame:
                 words = split_words(text)[2]
                 starts = _candidates(marks.values.to_numpy(), len(words), length)
                 at.append(starts)
-                hashes.append(windows(words, length)[starts])
-                checks.append(windows(mixed(words), length)[starts])
+                hashes.append(windows(words, length)[starts].view(np.int64))
+                checks.append(windows(mixed(words), length)[starts].astype(np.uint32).view(np.int32))
             yield _flat(batch.column("row").to_pylist(), at, hash=hashes, check=checks)
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +108,7 @@ def remove_repeated(docs: DataFrame, length: int = 35) -> DataFrame:
     # Few candidates turn out to be single. A count of one comes with the window's own place, so no join is needed.
     single = (
         rows.select("row", "text").join(marks, "row")
-        .mapInArrow(extended, "row long, at int, hash long, check long")
+        .mapInArrow(extended, "row long, at int, hash long, check int")
         .groupBy("hash", "check").agg(F.count("*").alias("n"), F.min("row").alias("row"), F.min("at").alias("at")).where("n = 1")
         .groupBy("row").agg(F.collect_list("at").alias("single"))
     )
