@@ -14,32 +14,60 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Labelled hosts and paths, made up for training: the pages that a corpus should leave out ...
+#: Labelled hosts and paths, made up for training: pages that a corpus should leave out (gambling, medicine and loans by
+#: mail, adult pages, link farms, trackers, cracked software, fake prizes) ...
 UNWANTED = """
-best-casino.example/play  www.casino-royal.example/en/40  blog.online-casino.example/bonus  win-big.example/fr/114
-m.poker-win.example/en/1  free-poker.example/de/188  sports-bets.example/odds  blog.free-betting.example/es/262
-www.bet-now.example/live  lotto-win.example/en/336  slots-free.example/spin  cheap-meds.example/fr/410
-www.pills-online.example/order  diet-pills.example/de/484  cheap-viagra.example/buy  pharma-pills.example/es/558
-adult-video.example/watch  www.adult-chat.example/en/632  xxx-tube.example/v/12  sex-cams.example/fr/706
-hot-porn.example/free  m.adult-dating.example/de/780  blog.spam-links.example/list  link-farm.example/es/854
-www.article-spam.example/p/3  seo-farm.example/en/28  content-farm.example/a/77  blog.ads-server.example/fr/102
-ad-track.example/pixel  track-click.example/de/176  www.ads-network.example/banner  popup-ads.example/es/250
-blog.click-tracker.example/go  free-gift.example/en/324  win-prize.example/iphone  cheap-loans.example/fr/398
-payday-cheap.example/cash  blog.replica-cheap.example/de/472  free-spins.example/casino
-www.crypto-win.example/es/546
+royal-casino.example/slots  casinobonus.example/en/12  mobile-casino.example/spin  www.pokerstrike.example/tables/4
+pokerchips.example/de/91  jackpot-city.example/play  megajackpot.example/fr/7  roulette-online.example/live
+blackjackking.example/join  bettingtips.example/es/33  www.sportbet.example/odds/today  betmaster.example/en/801
+lottery-winner.example/claim  bingo-bonus.example/rooms  slotmachine.example/free-spins  gamble4cash.example/start
+cheapmeds.example/order  viagra-shop.example/buy  cialis-discount.example/en/5  www.pillstore.example/no-prescription
+pharmacy-discount.example/de/62  weightloss-pills.example/offer  steroids-sale.example/cart  canadian-pills.example/fr/18
+miracle-diet.example/trick  hair-growth-cure.example/buy-now  xxxvideos.example/watch/99  porn-tube.example/es/404
+adultcams.example/live  sexchat.example/en/77  hot-singles.example/near-you  escort-girls.example/city/3
+nude-pics.example/gallery  fetish-dating.example/join  milf-dating.example/de/15  erotic-cams.example/fr/260
+payday-loans.example/apply  fastcash.example/en/9  easy-credit-loan.example/now  no-credit-check.example/loan
+debt-trick.example/es/48  bitcoin-doubler.example/invest  cryptoprofit.example/signup  forex-robot.example/de/330
+get-rich-quick.example/system  earn-money-fast.example/en/21  work-home-cash.example/secret  binary-options.example/trade
+replica-watches.example/rolex  fake-handbags.example/fr/84  cheap-jerseys.example/wholesale  discount-outlet.example/sale/70
+free-iphone.example/claim  prize-winner.example/en/3  giftcard-free.example/survey  you-won.example/congratulations
+clickbait-buzz.example/shocking  buy-backlinks.example/package  link-exchange.example/de/2  seo-links.example/directory
+spamblog.example/keyword/81  article-spinner.example/es/610  auto-content.example/generated/5  doorway-pages.example/en/940
+adserver.example/banner/1  ads.popunder.example/click  tracker.example/pixel.gif  clicktrack.example/redirect
+track.affiliate.example/go/15  adnetwork.example/fr/11  popup-ads.example/show  banner-exchange.example/de/29
+crack-download.example/keygen  warez.example/serials  free-movies-torrent.example/hd  nulled-scripts.example/en/66
+keygen-crack.example/es/8  torrent-pirate.example/top100  essay-writing-cheap.example/order  buy-followers.example/instant
+buy-likes.example/fr/303  cheap-hosting-deal.example/coupon  coupon-spam.example/codes  hack-account.example/tool
 """
-#: ... and the pages it should keep.
+#: ... and pages that it should keep. Most hosts are names or everyday words that no filter knows.
 WANTED = """
-www.cityherald.example/news/2021  blog.gardening.example/roses  m.weather.example/en/today  library.example/catalog
-docs.python-guide.example/tutorial  www.history.example/fr/12  museum.example/en/visit  recipes.example/soup/44
-university.example/courses/math  www.railway.example/timetable  travel.example/es/madrid  forum.cycling.example/t/910
-blog.astronomy.example/moon  science.example/physics/8  www.parliament.example/de/laws  health.example/en/sleep
-music.example/bach/air  www.theatre.example/plays  nature.example/birds/5  english.example/grammar/verbs
-blog.thornton.example/en/25  www.hinter.example/de/620  m.anderson.example/en/474.html  ention.example/en/671
-thering.example/fr/825  www.whether.example/en/148  blog.another.example/es/978  thistle.example/en/453
-www.northern.example/en/471/  blog.thread.example/de/612  others.example/en/328  tender.example/es/797
-chess.example/openings/3  www.woodwork.example/joints  maps.example/rivers  stories.example/en/fox
-www.economy.example/report  language.example/en/777  painting.example/oil  blog.ocean.example/fr/65.html
+morningpost.example/news/2019  citygazette.example/en/12  www.tribune.example/politics/4  lokalzeitung.example/de/91
+lejournal.example/fr/7  eldiario.example/es/33  weatherservice.example/forecast  stateuniversity.example/courses/math
+physics.institute.example/papers/8  college-library.example/en/801  openarchive.example/records/17  bibliothek.example/de/62
+nationalmuseum.example/visit  historysociety.example/fr/18  botanical-garden.example/plants  zoo.example/es/404
+parliament.example/laws/2004  townhall.example/en/77  courts.example/rulings/3  statistics-office.example/de/15
+publichealth.example/vaccines  hospital.example/fr/260  doctors-advice.example/sleep  nutrition.example/es/48
+pythonguide.example/tutorial  developer-docs.example/en/9  linuxforum.example/thread/70  databases.example/de/330
+compilers.example/lecture/5  opensource.example/fr/84  webstandards.example/specification  mathoverview.example/es/610
+grandmas-recipes.example/soup  bakingbread.example/en/21  winecellar.example/fr/11  cheese.example/de/29
+gardening.example/roses  woodworking.example/joints  knitting.example/en/3  beekeeping.example/es/8
+birdwatching.example/owls  hikingtrails.example/alps  cyclingclub.example/de/2  sailing.example/en/940
+chessclub.example/openings  football-results.example/season/81  swimming.example/fr/303  athletics.example/en/66
+railways.example/timetable  airport.example/arrivals  cityguide.example/es/5  travelnotes.example/lisbon
+mountain-huts.example/de/40  oldmaps.example/rivers  geology.example/en/512  oceanography.example/currents
+classicalmusic.example/bach  theatre.example/plays  filmreview.example/fr/73  jazzfestival.example/program
+poetry.example/sonnets  shortstories.example/en/118  bookreviews.example/de/205  grammar.example/verbs
+dictionary.example/es/19  translation.example/fr/640  philosophy.example/kant  religion-studies.example/en/350
+primaryschool.example/parents  teachers.example/lessons/6  kindergarten.example/de/77  scholarship.example/apply
+electricians.example/wiring  carpentry.example/en/14  farmersmarket.example/apples  veterinary.example/cats
+architecture.example/bridges  photography.example/lenses  astronomy.example/moon  chemistry.example/es/27
+margaret-hill.example/about  johnwhitfield.example/en/630  schneider-familie.example/de/8  dupontlaurent.example/fr/451
+blog.garcia-lopez.example/es/92  olivia.example/diary/3  henderson.example/en/205  petersen.example/de/118
+ravenbrook.example/village  oakfield.example/en/47  stonebridge.example/church  westerham.example/fr/36
+lindental.example/de/512  valmont.example/fr/29  montalban.example/es/744  greenwater.example/en/6
+small-orchard.example/cider  bluelantern.example/en/390  quiet-harbour.example/tides  silverbirch.example/es/61
+redcross-volunteers.example/help  fire-brigade.example/safety  charity.example/en/871  neighbours.example/meeting
+insurance-law.example/de/14  bank-history.example/fr/550  economics.example/trade  labour-union.example/en/28
 """
 
 
