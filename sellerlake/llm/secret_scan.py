@@ -42,7 +42,7 @@ PROSE = (
     "always answer because before between children country everything important information morning never nothing people "
     "practice required river simple something string there whether winter without yellow"
 ).split()
-NAMES_SECRET = r"(?i)(token|secret|passw|api.?key|access.?key|auth|bearer|credential|private)[^\n]{0,12}$"
+NAMES_SECRET = r"(?i)(token|secret|passw|passphrase|pwd|api.?key|access.?key|auth|bearer|credential|private)[^\n]{0,12}$"
 NAMES_OTHER = r"(?i)(sha\d*|md5|commit|hash|digest|checksum|uuid|revision|etag|build|order|example|image)[^\n]{0,12}$"
 FEATURES = ["length", "transitions", "vowel_turns", "distinct", "covered", "digits", "symbols", "quiet_path", "named_secret", "named_other", "assigned"]
 
@@ -95,7 +95,7 @@ def labelled_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
         .when(kind == 14, pick("h", "changeme", "********", "xxxxxxxx", "${TOKEN}", "<password>", "{{secret}}", "None", "null", "true", "os.environ", "12345"))
         .otherwise(F.initcap(pick("w", *PROSE)))
     )
-    names = F.when(secret | given, pick("n", "token", "api_key", "secret", "password", "auth", "TOKEN", "access key")).otherwise(
+    names = F.when(secret | given, pick("n", "token", "api_key", "secret", "password", "auth", "TOKEN", "access key", "pwd", "passphrase")).otherwise(
         pick("o", "commit", "sha256", "digest", "uuid", "image", "file", "order", "see")
     )
     joint = F.when(given, pick("g", ' = "', ": ", "=", " = '")).otherwise(pick("q", ' = "', ": ", "=", " ", " = '"))
