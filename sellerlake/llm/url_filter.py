@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerlake.session import run_folder
+
 #: Labelled hosts and paths, made up for training: pages that a corpus should leave out (gambling, medicine and loans by
 #: mail, adult pages, link farms, trackers, cracked software, fake prizes) ...
 UNWANTED = """
@@ -126,9 +128,14 @@ class UrlFilter:
         self.model: LogisticRegressionModel | None = None
 
     def fit(self, labelled: DataFrame) -> UrlFilter:
-        """Learns from ``host``, ``path`` and ``label`` (1: leave out). The table is small and kept in one partition."""
+        """Learns from ``host``, ``path`` and ``label`` (1: leave out). The table is small and kept in one partition.
+
+        The model is stored and read back: its training summary holds the session, which can't travel to the executors.
+        """
         rows = _features(labelled.coalesce(1), *self.shape).select("features", "label")
-        self.model = LogisticRegression(regParam=self.strength, maxIter=50).fit(rows)
+        path = run_folder(labelled.sparkSession, "url-model")
+        LogisticRegression(regParam=self.strength, maxIter=50).fit(rows).save(path)
+        self.model = LogisticRegressionModel.load(path)
         return self
 
     def score(self, urls: DataFrame) -> DataFrame:
