@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.llm import decontaminate, language, mixing, near_duplicates, sharding
-from sellerlake.llm.common import FILE_ROW, stored, with_file_rows
+from sellerlake.llm.common import FILE_ROW, broadcast_if_small, stored, with_file_rows
 from sellerlake.session import configure
 from sellerlake.sources.tables import table
 
@@ -28,12 +28,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near copies, and all documents without an id."""
-    kept = near_duplicates.group(docs).where("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"))
-    kept = stored(kept, "kept-ids")
-    once = docs.join(kept.where("n = 1"), "doc_id", "left_semi")
+    ids = near_duplicates.group(docs).where("doc_id is not null").groupBy("doc_id", "kept").agg(F.count("*").alias("n"))
+    # Most documents stay as they are. Only the ids of the others are looked up, so that few texts need to move.
+    others = stored(ids.where("n > 1 or not kept"), "other-ids")
+    once = docs.join(broadcast_if_small(others.select("doc_id"), 84), "doc_id", "left_anti")
     # Of rows that repeat an id, the first by their values stays.
-    repeated = docs.join(kept.where("n > 1"), "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
-    return once.select(*docs.columns).unionByName(repeated.select("row.*")).unionByName(docs.where("doc_id is null"))
+    repeated = docs.join(broadcast_if_small(others.where("kept").select("doc_id"), 84), "doc_id", "left_semi")
+    first = repeated.groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return once.select(*docs.columns).unionByName(first.select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

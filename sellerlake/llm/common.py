@@ -88,20 +88,15 @@ def running_total(
     """
     slices = F.pmod(F.xxhash64(order[0]), F.lit(SLICES)) if slices is None else slices
     groups, sorts = [f"group{i}" for i in range(len(group))], [f"order{i}" for i in range(len(order))]
+    # Group and slice are one column, in which nulls are equal: the rows, dealt out by it once, are summed and joined there.
+    place = F.struct(*(F.col(g).alias(name) for g, name in zip(group, groups)), slices.alias("slice"))
     # The columns of ``df`` are packed, so that none can clash with those added.
     cut = df.select(
-        F.struct(*df.columns).alias("row"), slices.alias("slice"), amount.alias("amount"),
-        *(F.col(g).alias(name) for g, name in zip(group, groups)), *(o.alias(name) for o, name in zip(order, sorts)),
+        F.struct(*df.columns).alias("row"), place.alias("place"), amount.alias("amount"), *(o.alias(name) for o, name in zip(order, sorts))
     )
-    totals = cut.groupBy(*groups, "slice").agg(F.sum("amount").alias("sum"))
-    earlier = Window.partitionBy(*groups).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select(
-        *(F.col(g).alias(f"of_{g}") for g in groups), F.col("slice").alias("of_slice"),
-        F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("start"),
-    )
-    within = Window.partitionBy(*groups, "slice").orderBy(*sorts).rowsBetween(Window.unboundedPreceding, -1)
-    same = F.col("slice") == F.col("of_slice")
-    for g in groups:
-        same &= F.col(g).eqNullSafe(F.col(f"of_{g}"))
-    summed = cut.withColumn("within", F.coalesce(F.sum("amount").over(within), F.lit(0))).join(starts, same)
-    return summed.select("row.*", (F.col("start") + F.col("within")).alias(name))
+    totals = cut.groupBy("place").agg(F.sum("amount").alias("sum"))
+    earlier = Window.partitionBy(*(f"place.{g}" for g in groups)).orderBy("place.slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(F.col("place").alias("of_place"), F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("start"))
+    within = Window.partitionBy("place").orderBy(*sorts).rowsBetween(Window.unboundedPreceding, -1)
+    summed = cut.withColumn("within", F.coalesce(F.sum("amount").over(within), F.lit(0)))
+    return summed.join(starts, F.col("place") == F.col("of_place")).select("row.*", (F.col("start") + F.col("within")).alias(name))

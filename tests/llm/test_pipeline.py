@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -32,6 +33,26 @@ def test_slots_follow_the_training_order(spark):
         assert at == sorted(at)
 
 
+def moves_of_texts(df, capsys) -> int:
+    """How often the plan shuffles rows that hold whole documents."""
+    capsys.readouterr()
+    df.explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    return sum(bool(re.match(r"\(\d+\) Exchange\n", n) and re.search("text#|row#", n)) for n in nodes)
+
+
+def test_stages_shuffle_texts_once_at_most(spark, folder, capsys):
+    docs = stored(spark.createDataFrame([(i, " ".join(prose(i // 2, 40)), "en", "x") for i in range(40)], SCHEMA), "test-documents")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to broadcast
+    try:
+        assert moves_of_texts(corpus_pipeline.shard(spark, docs, folder), capsys) == 1
+        unique = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+        assert moves_of_texts(unique, capsys) == 0 and unique.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     """A data folder with one benchmark item and documents without a language."""
